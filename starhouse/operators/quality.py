@@ -190,3 +190,21 @@ def employee_org_depth(employee: DataFrame) -> DataFrame:
         .groupBy("OrganizationLevel")
         .agg(F.count(F.lit(1)).alias("employees"))
     )
+
+
+def source_row_counts(sources) -> DataFrame:
+    """One row per source table: layer 'source', its name and row count.
+
+    Each count is a separate aggregate (Parquet answers it from file footers);
+    the results are combined with a union.
+    """
+    frames = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit("source").alias("layer"), F.lit(name).alias("table_name"), "row_count"
+        )
+        for name, df in sources.items()
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
