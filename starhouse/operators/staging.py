@@ -19,18 +19,18 @@ from starhouse.functions import date_parts, full_name, rtrim_equals
 
 @dataclass(frozen=True)
 class StageSpec:
-    """How one bronze table is derived from one source table."""
+    """How one bronze table is derived from one source table.
+
+    ``columns`` lists kept columns in order; a pair renames a source column
+    or names a derived expression (a function returning the column).
+    """
 
     source: str
-    columns: tuple[str | tuple[str, Column], ...]
+    columns: tuple[str | tuple[str, str | Callable[[], Column]], ...]
     keep: Callable[[], Column] | None = None
     note: str = field(default="", compare=False)
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
-
-
 # The language of descriptions kept in the warehouse.
 DESCRIPTION_LANGUAGE = "en"
 
@@ -49,7 +49,7 @@ STAGES: dict[str, StageSpec] = {
         "person",
         (
             "BusinessEntityID",
-            ("EmployeeName", full_name("FirstName", "LastName")),
+            ("EmployeeName", lambda: full_name("FirstName", "LastName")),
             "PersonType",
             "NameStyle",
             "Title",
@@ -79,7 +79,7 @@ STAGES: dict[str, StageSpec] = {
             "StateProvinceCode",
             "CountryRegionCode",
             "IsOnlyStateProvinceFlag",
-            ("stateName", _c("Name")),
+            ("stateName", "Name"),
         ),
     ),
     "employee": StageSpec(
@@ -105,7 +105,7 @@ STAGES: dict[str, StageSpec] = {
         "product",
         (
             "ProductID",
-            ("productName", _c("Name")),
+            ("productName", "Name"),
             "ProductNumber",
             "MakeFlag",
             "FinishedGoodsFlag",
@@ -123,7 +123,7 @@ STAGES: dict[str, StageSpec] = {
             "Class",
             "Style",
             "ProductSubcategoryID",
-            ("subCategoryName", _c("SubcategoryName")),
+            ("subCategoryName", "SubcategoryName"),
             "ProductCategoryID",
             "ProductModelID",
             "SellStartDate",
@@ -186,9 +186,14 @@ STAGES: dict[str, StageSpec] = {
 def stage(source: DataFrame, spec: StageSpec) -> DataFrame:
     """Apply one staging spec: filter first, so it reaches the scan, then project."""
     df = source if spec.keep is None else source.where(spec.keep())
-    columns = [
-        F.col(c) if isinstance(c, str) else c[1].alias(c[0]) for c in spec.columns
-    ]
+    columns = []
+    for c in spec.columns:
+        if isinstance(c, str):
+            columns.append(F.col(c))
+        else:
+            alias, source = c
+            expr = F.col(source) if isinstance(source, str) else source()
+            columns.append(expr.alias(alias))
     return df.select(columns)
 
 

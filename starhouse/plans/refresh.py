@@ -10,6 +10,7 @@ same tables.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -47,16 +48,23 @@ BRONZE_TABLES = (
 FACT_CLUSTER_KEYS = ("SalesOrderID",)
 
 
+# Tables of one layer are written by concurrent Spark jobs: small tables then
+# do not wait behind large ones, and the scheduler fills free task slots.
+WRITE_THREADS = 8
+
+
 def _write_all(
     warehouse: Warehouse, layer: str, frames: Mapping[str, DataFrame], order: tuple[str, ...]
 ) -> list[tuple[str, str, int]]:
-    rows = []
-    for name in order:
-        kwargs = {}
-        if name == "factsales":
-            kwargs["cluster_by"] = FACT_CLUSTER_KEYS
-        rows.append((layer, name, warehouse.write(frames[name], layer, name, **kwargs)))
-    return rows
+    warehouse.create_layer(layer)
+
+    def write(name: str) -> tuple[str, str, int]:
+        kwargs = {"cluster_by": FACT_CLUSTER_KEYS} if name == "factsales" else {}
+        return layer, name, warehouse.write(frames[name], layer, name, **kwargs)
+
+    plans = {name: frames[name] for name in order}
+    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(plans))) as pool:
+        return list(pool.map(write, plans))
 
 
 def _read_layer(warehouse: Warehouse, layer: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
