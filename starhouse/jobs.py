@@ -490,3 +490,37 @@ def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
     src = load_sources(spark, source_dir)
     return analytics.customers_without_orders(src["sales_customer"], src["order_header"])
+
+
+# Streaming ----------------------------------------------------------------------
+
+
+def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order headers streamed from the extract folder into running daily totals.
+
+    Runs the stream until every available file is processed and returns the
+    totals table it maintains.
+    """
+    from starhouse.schemas import ORDER_HEADER
+    from starhouse.session import run_folder
+    from starhouse.streaming.orders import read_landing, start_daily_revenue
+
+    folder = run_folder(spark, "daily-revenue")
+    headers = read_landing(spark, source_dir, ORDER_HEADER, "order_header*.parquet", files_per_batch=1)
+    start_daily_revenue(headers, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/table")
+
+
+def streaming_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines streamed from the extract folder, joined to headers and
+    checked against products and customers, appended to a fact table."""
+    from starhouse.schemas import ORDER_DETAIL
+    from starhouse.session import run_folder
+    from starhouse.streaming.orders import fact_lines, read_landing, start_fact_append
+
+    src = load_sources(spark, source_dir)
+    folder = run_folder(spark, "fact-append")
+    lines = read_landing(spark, source_dir, ORDER_DETAIL, "order_detail*.parquet", files_per_batch=1)
+    stream = fact_lines(lines, src["order_header"], src["product"], src["sales_customer"])
+    start_fact_append(stream, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/table")
