@@ -524,3 +524,29 @@ def streaming_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = fact_lines(lines, src["order_header"], src["product"], src["sales_customer"])
     start_fact_append(stream, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/table")
+
+
+# Baskets and matching ------------------------------------------------------------
+
+
+def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product sets bought together in at least 1% of orders."""
+    from starhouse.operators import basket
+
+    return basket.frequent_product_sets(load_sources(spark, source_dir)["order_detail"])
+
+
+def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together in at least 20 orders, with confidence."""
+    from starhouse.operators import basket
+
+    src = load_sources(spark, source_dir)
+    return basket.product_pair_affinity(src["order_detail"], src["product"])
+
+
+def person_duplicate_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons that are likely the same individual."""
+    from starhouse.operators import matching
+
+    src = load_sources(spark, source_dir)
+    return matching.person_duplicates(src["person"], src["entity_address"], src["postal_address"])

@@ -115,3 +115,15 @@ WHERE NOT EXISTS (SELECT 1 FROM order_header o WHERE o.CustomerID = c.CustomerID
 EMPLOYEE_ORG_DEPTH_SQL = """
 SELECT OrganizationLevel, COUNT(*) AS employees FROM employee WHERE CurrentFlag GROUP BY OrganizationLevel
 """
+
+# Brute-force pair counting, fine for a check over small extracts.
+PRODUCT_PAIR_AFFINITY_SQL = """
+WITH op AS (SELECT DISTINCT SalesOrderID, ProductID FROM order_detail
+            WHERE ProductID IN (SELECT ProductID FROM product)),
+single AS (SELECT ProductID, COUNT(*) AS n FROM op GROUP BY ProductID),
+pairs AS (SELECT a.ProductID AS product_a, b.ProductID AS product_b, COUNT(*) AS orders
+          FROM op a JOIN op b ON a.SalesOrderID = b.SalesOrderID AND a.ProductID < b.ProductID
+          GROUP BY 1, 2 HAVING COUNT(*) >= 20)
+SELECT p.product_a, p.product_b, p.orders, CAST(p.orders AS DOUBLE) / s.n AS confidence_ab
+FROM pairs p JOIN single s ON p.product_a = s.ProductID
+"""
