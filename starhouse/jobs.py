@@ -550,3 +550,35 @@ def person_duplicate_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
     src = load_sources(spark, source_dir)
     return matching.person_duplicates(src["person"], src["entity_address"], src["postal_address"])
+
+
+# Models --------------------------------------------------------------------------
+
+
+def churn_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chance of placing no order next quarter."""
+    from starhouse.models.churn import churn_propensity
+
+    return churn_propensity(fact_sales(spark, source_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer segments by k-means on recency, frequency and spend."""
+    from starhouse.models.segments import customer_segments
+
+    src = load_sources(spark, source_dir)
+    return customer_segments(src["order_header"], src["sales_customer"])
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue forecast for the next three months per territory."""
+    from starhouse.models.forecast import linear_forecast
+
+    return linear_forecast(load_sources(spark, source_dir)["order_header"])
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five product recommendations per customer."""
+    from starhouse.models.recommend import recommend
+
+    return recommend(fact_sales(spark, source_dir))
