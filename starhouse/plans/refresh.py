@@ -54,17 +54,26 @@ WRITE_THREADS = 8
 
 
 def _write_all(
-    warehouse: Warehouse, layer: str, frames: Mapping[str, DataFrame], order: tuple[str, ...]
+    warehouse: Warehouse,
+    layer: str,
+    frames: Mapping[str, DataFrame],
+    order: tuple[str, ...],
+    extra: tuple[tuple[str, str, DataFrame], ...] = (),
 ) -> list[tuple[str, str, int]]:
-    warehouse.create_layer(layer)
-
-    def write(name: str) -> tuple[str, str, int]:
+    """Write ``frames`` (in ``order``) to ``layer`` and any ``extra``
+    (layer, table, frame) alongside; return the counts of ``frames`` only."""
+    tasks = [(layer, name, frames[name]) for name in order] + list(extra)
+    for target in dict.fromkeys(t[0] for t in tasks):
+        warehouse.create_layer(target)
+
+    def write(task: tuple[str, str, DataFrame]) -> tuple[str, str, int]:
+        target, name, frame = task
         kwargs = {"cluster_by": FACT_CLUSTER_KEYS} if name == "factsales" else {}
-        return layer, name, warehouse.write(frames[name], layer, name, **kwargs)
+        return target, name, warehouse.write(frame, target, name, **kwargs)
 
-    plans = {name: frames[name] for name in order}
-    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(plans))) as pool:
-        return list(pool.map(write, plans))
+    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(tasks))) as pool:
+        written = list(pool.map(write, tasks))
+    return written[: len(order)]
 
 
 def _read_layer(warehouse: Warehouse, layer: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
@@ -94,11 +103,12 @@ def gold_star_cleanse_load(
 ) -> list[tuple[str, str, int]]:
     """Cleanse the silver star by ``profile`` and write it to gold.
 
-    The null profiles of the silver tables are written first, to the
+    The null profiles of the silver tables are written alongside, to the
     ``quality`` namespace as ``profile_table``, when ``profile_table`` is set;
     the star layers themselves hold only star tables.
     """
     silver = _read_layer(warehouse, "silver", STAR_TABLES)
+    extra = ()
     if profile_table:
         profiles = [
             frame.selectExpr(f"'{name}' AS table_name", "column_name", "null_count")
@@ -107,8 +117,8 @@ def gold_star_cleanse_load(
         combined = profiles[0]
         for frame in profiles[1:]:
             combined = combined.unionByName(frame)
-        warehouse.write(combined, "quality", profile_table)
-    return _write_all(warehouse, "gold", cleanse_star(silver, profile), STAR_TABLES)
+        extra = (("quality", profile_table, combined),)
+    return _write_all(warehouse, "gold", cleanse_star(silver, profile), STAR_TABLES, extra)
 
 
 def gold_marts_load(warehouse: Warehouse) -> list[tuple[str, str, int]]:
