@@ -12,6 +12,7 @@ order below the wanted count so rounding of the fraction cannot move it.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -25,12 +26,15 @@ def baskets(lines: DataFrame) -> DataFrame:
     )
 
 
-def frequent_sets(baskets_df: DataFrame, min_orders: int, partitions: int | None = None) -> DataFrame:
+def frequent_sets(
+    baskets_df: DataFrame, min_orders: int, partitions: int | None = None, total: int | None = None
+) -> DataFrame:
     """Every product set contained in at least ``min_orders`` orders.
 
-    Returns ``items`` (sorted array of products) and ``orders``.
+    Returns ``items`` (sorted array of products) and ``orders``. ``total`` is
+    the number of baskets when already known.
     """
-    total = baskets_df.count()
+    total = baskets_df.count() if total is None else total
     if total == 0:
         return baskets_df.sparkSession.createDataFrame([], "items array<bigint>, orders bigint")
     growth = FPGrowth(
@@ -50,7 +54,7 @@ def frequent_product_sets(order_detail: DataFrame, share: float = 0.01) -> DataF
     count rounded up), of any size."""
     b = baskets(order_detail)
     orders = b.count()
-    return frequent_sets(b, max(1, math.ceil(orders * share - 1e-9)))
+    return frequent_sets(b, max(1, math.ceil(Fraction(str(share)) * orders)), total=orders)
 
 
 def product_pair_affinity(order_detail: DataFrame, product: DataFrame, min_orders: int = 20) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Edge cases on small frames built here, with odd rows included."""
+"""Edge cases on small frames built here, with odd rows included. All names
+and amounts are made up for these tests."""
 
 import datetime as dt
 from decimal import Decimal
