@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions import month_start
 from starhouse.operators.ordering import ntile_of, with_position
+from starhouse.session import shared_root
 
 MONEY_SUM = "decimal(29,4)"
 
@@ -78,6 +79,7 @@ def customer_rfm_segments(order_header: DataFrame, customer: DataFrame) -> DataF
         F.sum("TotalDue").cast(MONEY_SUM).alias("monetary"),
     )
     reference = per_customer.select(F.max("_last")).scalar()
+    shared_root(order_header.sparkSession)
     measures = per_customer.select(
         "CustomerID",
         _whole_days(F.col("_last"), reference).alias("recency_days"),

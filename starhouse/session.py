@@ -18,9 +18,11 @@ def shared_root(spark: SparkSession) -> str:
     the loss of the machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
     if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    context = spark.sparkContext
     current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")

@@ -63,12 +63,15 @@ class Warehouse:
     ) -> int:
         """Replace ``layer.table`` with ``df`` and return its row count.
 
-        ``cluster_by`` with ``files`` hash-distributes rows by those keys into
-        at most ``files`` files; ``partition_by`` writes one folder per value.
+        ``cluster_by`` groups rows with equal keys into the same files. With
+        ``files`` it hash-distributes them into exactly that many files;
+        without, it rebalances them, which lets adaptive execution split a
+        key holding a large share of the rows over several files instead of
+        writing it from one task. ``partition_by`` writes one folder per value.
         """
         self.create_layer(layer)
         if cluster_by:
-            df = df.repartition(files, *cluster_by) if files else df.repartition(*cluster_by)
+            df = df.repartition(files, *cluster_by) if files else df.hint("rebalance", *cluster_by)
         writer = df.write.mode("overwrite").format(fmt).option("path", self.path(layer, table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
