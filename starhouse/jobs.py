@@ -582,3 +582,20 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     from starhouse.models.recommend import recommend
 
     return recommend(fact_sales(spark, source_dir))
+
+
+def customer_value_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per customer and sales territory."""
+    from starhouse.operators import analytics
+
+    src = load_sources(spark, source_dir)
+    return analytics.customer_value_by_territory(src["order_header"], src["sales_customer"])
+
+
+def product_subcategory_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly line revenue and quantity per product subcategory."""
+    from starhouse.operators import analytics
+
+    return analytics.product_subcategory_trends(
+        fact_sales(spark, source_dir), load_sources(spark, source_dir)["product"]
+    )

@@ -312,3 +312,30 @@ def customers_without_orders(customer: DataFrame, order_header: DataFrame) -> Da
     return customer.join(
         order_header.select("CustomerID"), "CustomerID", "left_anti"
     ).select("CustomerID", "AccountNumber", "StoreID")
+
+
+def customer_value_by_territory(order_header: DataFrame, customer: DataFrame) -> DataFrame:
+    """Orders and revenue of each known customer per sales territory of the
+    order, each order counted once; a null territory is its own group."""
+    orders = order_header.join(customer.select("CustomerID"), "CustomerID", "left_semi")
+    return orders.groupBy("CustomerID", "TerritoryID").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("TotalDue").cast(MONEY_SUM).alias("revenue"),
+    )
+
+
+def product_subcategory_trends(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Monthly line revenue and quantity per product subcategory, from each
+    line's own amount; products without a subcategory name form one group.
+
+    Lines are summed per (product, month) first, so the join to the product
+    table sees one row per product and month.
+    """
+    per_product = fact.groupBy("ProductKey", month_start("OrderDate").alias("month")).agg(
+        F.sum("LineTotal").alias("_revenue"), F.sum("OrderQty").alias("_qty")
+    )
+    names = product.select(F.col("ProductID").alias("ProductKey"), F.col("SubcategoryName").alias("subCategoryName"))
+    return per_product.join(names, "ProductKey").groupBy("subCategoryName", "month").agg(
+        F.sum("_revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum("_qty").cast("bigint").alias("quantity"),
+    )

@@ -127,3 +127,16 @@ pairs AS (SELECT a.ProductID AS product_a, b.ProductID AS product_b, COUNT(*) AS
 SELECT p.product_a, p.product_b, p.orders, CAST(p.orders AS DOUBLE) / s.n AS confidence_ab
 FROM pairs p JOIN single s ON p.product_a = s.ProductID
 """
+
+CUSTOMER_VALUE_BY_TERRITORY_SQL = """
+SELECT CustomerID, TerritoryID, COUNT(*) AS orders, CAST(SUM(TotalDue) AS DECIMAL(29,4)) AS revenue
+FROM order_header WHERE CustomerID IN (SELECT CustomerID FROM sales_customer)
+GROUP BY CustomerID, TerritoryID
+"""
+
+PRODUCT_SUBCATEGORY_TRENDS_SQL = with_star(f"""
+SELECT p.SubcategoryName AS subCategoryName, {_MONTH} AS month,
+       CAST(SUM(f.LineTotal) AS DECIMAL(29,4)) AS revenue, CAST(SUM(f.OrderQty) AS BIGINT) AS quantity
+FROM fact_sales f JOIN product p ON f.ProductKey = p.ProductID
+GROUP BY 1, 2
+""")

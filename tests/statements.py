@@ -34,7 +34,7 @@ QUERY_STATEMENTS = {
         "product_margin_asof_cost", "customer_cohort_retention", "top_products_per_month",
         "year_over_year_product_growth", "order_line_share", "late_order_revisions",
         "shipping_lead_time", "late_shipments", "customers_without_orders",
-        "employee_org_depth",
+        "employee_org_depth", "customer_value_by_territory", "product_subcategory_trends",
     ]),
     **_pairs(refresh_sql, ["source_extract", "layer_text_export", "fact_sales_by_year_write"]),
 }
