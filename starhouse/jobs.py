@@ -11,11 +11,29 @@ the written row counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from starhouse.operators import cleanse, marts, quality, staging, star
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starhouse.models.churn import churn_propensity
+from starhouse.models.forecast import linear_forecast
+from starhouse.models.recommend import recommend
+from starhouse.models.segments import customer_segments
+from starhouse.operators import analytics, basket, marts, matching, quality, staging
+from starhouse.plans import refresh
 from starhouse.plans.layers import ALL_SALES, REP_SALES, InMemoryStar, Profile
+from starhouse.schemas import ORDER_DETAIL, ORDER_HEADER
+from starhouse.session import run_folder
 from starhouse.sources import load_sources
+from starhouse.sources.text import read_text_table, write_text_table
+from starhouse.sources.warehouse import Warehouse, counts_frame
+from starhouse.streaming.orders import (
+    fact_lines,
+    read_landing,
+    start_daily_revenue,
+    start_fact_append,
+)
 
 
 def _star(spark: SparkSession, source_dir: str, profile: Profile = ALL_SALES) -> InMemoryStar:
@@ -267,39 +285,26 @@ def order_detail_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.order_detail_dedup(load_sources(spark, source_dir)["order_detail"])
 
 
-
 # Loads and refreshes ---------------------------------------------------------------
 
 
 def _new_warehouse(spark: SparkSession, purpose: str):
-    from starhouse.session import run_folder
-    from starhouse.sources.warehouse import Warehouse
-    import uuid
-
     return Warehouse(spark, run_folder(spark, purpose), prefix=f"w{uuid.uuid4().hex[:10]}_")
 
 
 def source_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of each source table read with its declared schema."""
-    from starhouse.operators.quality import source_row_counts
-
-    return source_row_counts(load_sources(spark, source_dir))
+    return quality.source_row_counts(load_sources(spark, source_dir))
 
 
 def bronze_stage_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the sources into a new bronze layer; written row counts."""
-    from starhouse.plans import refresh
-    from starhouse.sources.warehouse import counts_frame
-
     warehouse = _new_warehouse(spark, "bronze")
     return counts_frame(spark, refresh.bronze_stage_load(warehouse, load_sources(spark, source_dir)))
 
 
 def silver_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage into bronze, then build and write the silver star; its row counts."""
-    from starhouse.plans import refresh
-    from starhouse.sources.warehouse import counts_frame
-
     warehouse = _new_warehouse(spark, "silver")
     refresh.bronze_stage_load(warehouse, load_sources(spark, source_dir))
     return counts_frame(spark, refresh.silver_star_load(warehouse))
@@ -307,9 +312,6 @@ def silver_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_star_cleanse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze and silver loads, then the cleansed gold star; its row counts."""
-    from starhouse.plans import refresh
-    from starhouse.sources.warehouse import counts_frame
-
     warehouse = _new_warehouse(spark, "gold-star")
     refresh.bronze_stage_load(warehouse, load_sources(spark, source_dir))
     refresh.silver_star_load(warehouse)
@@ -318,9 +320,6 @@ def gold_star_cleanse_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_marts_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """All layers up to the gold star, then the five marts; their row counts."""
-    from starhouse.plans import refresh
-    from starhouse.sources.warehouse import counts_frame
-
     warehouse = _new_warehouse(spark, "gold-marts")
     refresh.bronze_stage_load(warehouse, load_sources(spark, source_dir))
     refresh.silver_star_load(warehouse)
@@ -330,24 +329,18 @@ def gold_marts_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def all_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of the all-sales warehouse; row counts of every table."""
-    from starhouse.plans import refresh
-
     warehouse = _new_warehouse(spark, "all-sales")
     return refresh.refresh(warehouse, load_sources(spark, source_dir), ALL_SALES)
 
 
 def rep_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of the representative-sales warehouse; row counts."""
-    from starhouse.plans import refresh
-
     warehouse = _new_warehouse(spark, "rep-sales")
     return refresh.refresh(warehouse, load_sources(spark, source_dir), REP_SALES)
 
 
 def layer_row_counts(spark: SparkSession, source_dir: str, layer: str = "gold") -> DataFrame:
     """Row count of each table of ``layer`` after a full refresh."""
-    from starhouse.plans import refresh
-
     warehouse = _new_warehouse(spark, "layer-counts")
     refresh.refresh(warehouse, load_sources(spark, source_dir), ALL_SALES)
     return warehouse.row_counts(layer)
@@ -355,9 +348,6 @@ def layer_row_counts(spark: SparkSession, source_dir: str, layer: str = "gold")
 
 def layer_text_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension stored as 0x01-delimited text and read back."""
-    from starhouse.session import run_folder
-    from starhouse.sources.text import read_text_table, write_text_table
-
     table = dim_customer(spark, source_dir)
     path = run_folder(spark, "text-export") + "/dimcustomer"
     write_text_table(table, path)
@@ -367,8 +357,6 @@ def layer_text_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales_by_year_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact written with one folder per order year, read back."""
-    from pyspark.sql import functions as F
-
     warehouse = _new_warehouse(spark, "fact-by-year")
     fact = fact_sales(spark, source_dir).withColumn("OrderYear", F.year("OrderDate"))
     warehouse.write(fact, "silver", "factsales_by_year", partition_by=["OrderYear"])
@@ -382,31 +370,23 @@ def fact_sales_by_year_write(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_rollup_territory_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order totals by territory and month with all subtotals."""
-    from starhouse.operators import analytics
-
     return analytics.sales_rollup_territory_month(load_sources(spark, source_dir)["order_header"])
 
 
 def salesperson_monthly_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue rank of each salesperson."""
-    from starhouse.operators import analytics
-
     src = load_sources(spark, source_dir)
     return analytics.salesperson_monthly_rank(src["order_header"], src["employee"])
 
 
 def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores per customer."""
-    from starhouse.operators import analytics
-
     src = load_sources(spark, source_dir)
     return analytics.customer_rfm_segments(src["order_header"], src["sales_customer"])
 
 
 def product_margin_asof_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue and as-of standard cost per product."""
-    from starhouse.operators import analytics
-
     src = load_sources(spark, source_dir)
     return analytics.product_margin_asof_cost(
         _star(spark, source_dir).silver["factsales"], src["product_cost_history"]
@@ -415,79 +395,57 @@ def product_margin_asof_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cohorts of first orders and their later activity."""
-    from starhouse.operators import analytics
-
     src = load_sources(spark, source_dir)
     return analytics.customer_cohort_retention(src["order_header"], src["sales_customer"])
 
 
 def top_products_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five products with the highest line revenue in each month."""
-    from starhouse.operators import analytics
-
     return analytics.top_products_per_month(fact_sales(spark, source_dir))
 
 
 def year_over_year_product_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly line revenue per product and its change from the year before."""
-    from starhouse.operators import analytics
-
     return analytics.year_over_year_product_growth(fact_sales(spark, source_dir))
 
 
 def order_line_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order line's share of its order's line total."""
-    from starhouse.operators import analytics
-
     return analytics.order_line_share(load_sources(spark, source_dir)["order_detail"])
 
 
 def late_order_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Back-dated orders: dated well before the order with the next lower id."""
-    from starhouse.operators import analytics
-
     return analytics.late_order_revisions(load_sources(spark, source_dir)["order_header"])
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per month."""
-    from starhouse.operators import analytics
-
     return analytics.approx_distinct_customers_monthly(load_sources(spark, source_dir)["order_header"])
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of order totals per territory."""
-    from starhouse.operators import analytics
-
     return analytics.approx_order_value_quantiles(load_sources(spark, source_dir)["order_header"])
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on at least 1% of order lines."""
-    from starhouse.operators import analytics
-
     return analytics.top_products_by_lines(load_sources(spark, source_dir)["order_detail"])
 
 
 def shipping_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median and maximum days from order to shipment per month."""
-    from starhouse.operators import analytics
-
     return analytics.shipping_lead_time(load_sources(spark, source_dir)["order_header"])
 
 
 def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders shipped late or still open past their due date."""
-    from starhouse.operators import analytics
-
     return analytics.late_shipments(load_sources(spark, source_dir)["order_header"])
 
 
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts that never placed an order."""
-    from starhouse.operators import analytics
-
     src = load_sources(spark, source_dir)
     return analytics.customers_without_orders(src["sales_customer"], src["order_header"])
 
@@ -501,10 +459,6 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     Runs the stream until every available file is processed and returns the
     totals table it maintains.
     """
-    from starhouse.schemas import ORDER_HEADER
-    from starhouse.session import run_folder
-    from starhouse.streaming.orders import read_landing, start_daily_revenue
-
     folder = run_folder(spark, "daily-revenue")
     headers = read_landing(spark, source_dir, ORDER_HEADER, "order_header*.parquet", files_per_batch=1)
     start_daily_revenue(headers, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
@@ -514,10 +468,6 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines streamed from the extract folder, joined to headers and
     checked against products and customers, appended to a fact table."""
-    from starhouse.schemas import ORDER_DETAIL
-    from starhouse.session import run_folder
-    from starhouse.streaming.orders import fact_lines, read_landing, start_fact_append
-
     src = load_sources(spark, source_dir)
     folder = run_folder(spark, "fact-append")
     lines = read_landing(spark, source_dir, ORDER_DETAIL, "order_detail*.parquet", files_per_batch=1)
@@ -531,23 +481,17 @@ def streaming_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product sets bought together in at least 1% of orders."""
-    from starhouse.operators import basket
-
     return basket.frequent_product_sets(load_sources(spark, source_dir)["order_detail"])
 
 
 def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs bought together in at least 20 orders, with confidence."""
-    from starhouse.operators import basket
-
     src = load_sources(spark, source_dir)
     return basket.product_pair_affinity(src["order_detail"], src["product"])
 
 
 def person_duplicate_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons that are likely the same individual."""
-    from starhouse.operators import matching
-
     src = load_sources(spark, source_dir)
     return matching.person_duplicates(src["person"], src["entity_address"], src["postal_address"])
 
@@ -557,45 +501,33 @@ def person_duplicate_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def churn_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's chance of placing no order next quarter."""
-    from starhouse.models.churn import churn_propensity
-
     return churn_propensity(fact_sales(spark, source_dir))
 
 
 def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer segments by k-means on recency, frequency and spend."""
-    from starhouse.models.segments import customer_segments
-
     src = load_sources(spark, source_dir)
     return customer_segments(src["order_header"], src["sales_customer"])
 
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue forecast for the next three months per territory."""
-    from starhouse.models.forecast import linear_forecast
-
     return linear_forecast(load_sources(spark, source_dir)["order_header"])
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five product recommendations per customer."""
-    from starhouse.models.recommend import recommend
-
     return recommend(fact_sales(spark, source_dir))
 
 
 def customer_value_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and revenue per customer and sales territory."""
-    from starhouse.operators import analytics
-
     src = load_sources(spark, source_dir)
     return analytics.customer_value_by_territory(src["order_header"], src["sales_customer"])
 
 
 def product_subcategory_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly line revenue and quantity per product subcategory."""
-    from starhouse.operators import analytics
-
     return analytics.product_subcategory_trends(
         fact_sales(spark, source_dir), load_sources(spark, source_dir)["product"]
     )

@@ -1,7 +1,7 @@
 """Declared schemas of the twelve raw source tables.
 
-Column names and types are the contract between the source system and the
-warehouse. Readers validate stored files against these schemas and fail on any
+Column names and types are what the warehouse expects from the source system.
+Readers validate stored files against these schemas and fail on any
 difference in type instead of coercing values.
 """
 
