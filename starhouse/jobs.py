@@ -273,16 +273,24 @@ def employee_org_depth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order lines the fact drops, with the reason."""
+    """Order lines the fact drops, with the reason, written to a quarantine
+    table and read back."""
     src = load_sources(spark, source_dir)
-    return quality.fact_rejected_lines(
+    rejected = quality.fact_rejected_lines(
         src["order_header"], src["order_detail"], src["product"], src["sales_customer"]
     )
+    warehouse = _new_warehouse(spark, "quarantine")
+    warehouse.write(rejected, "quality", "fact_rejected_lines")
+    return warehouse.read("quality", "fact_rejected_lines")
 
 
 def order_detail_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order lines without exact repeats, with their number of copies."""
-    return quality.order_detail_dedup(load_sources(spark, source_dir)["order_detail"])
+    """Order lines without exact repeats, with their number of copies,
+    written as a bronze table and read back."""
+    deduplicated = quality.order_detail_dedup(load_sources(spark, source_dir)["order_detail"])
+    warehouse = _new_warehouse(spark, "order-detail-dedup")
+    warehouse.write(deduplicated, "bronze", "order_detail_dedup")
+    return warehouse.read("bronze", "order_detail_dedup")
 
 
 # Loads and refreshes ---------------------------------------------------------------
