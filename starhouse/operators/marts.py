@@ -38,12 +38,14 @@ def _order_totals(fact: DataFrame, key: str) -> DataFrame:
     return fact.groupBy(key, "SalesOrderID").agg(F.max("TotalDue").alias("OrderTotal"))
 
 
-def customer_lifetime_value(fact: DataFrame, grain: Grain = "line") -> DataFrame:
+def customer_lifetime_value(
+    fact: DataFrame, grain: Grain = "line", precision: int = 10, scale: int = 4
+) -> DataFrame:
     """Revenue, distinct orders and revenue per order (``CLV``) per customer.
 
     With ``grain="line"`` an order's TotalDue counts once per line, repeated
     lines included; with ``grain="order"`` once per order. CLV is rounded half
-    up to decimal(10,4) and is null when it does not fit.
+    up to decimal(precision, scale) and is null when it does not fit.
     """
     if grain == "line":
         per_customer = fact.groupBy("CustomerKey").agg(
@@ -63,7 +65,7 @@ def customer_lifetime_value(fact: DataFrame, grain: Grain = "line") -> DataFrame
         "CustomerKey",
         "TotalRevenue",
         "NumberOfOrders",
-        bounded_decimal(F.col("TotalRevenue") / F.col("NumberOfOrders")).alias("CLV"),
+        bounded_decimal(F.col("TotalRevenue") / F.col("NumberOfOrders"), precision, scale).alias("CLV"),
     )
 
 
@@ -93,7 +95,11 @@ def customer_churn(fact: DataFrame, customers: DataFrame, days: int = 90) -> Dat
 
 
 def employee_sales_performance(
-    fact: DataFrame, employees: DataFrame, grain: Grain = "line"
+    fact: DataFrame,
+    employees: DataFrame,
+    grain: Grain = "line",
+    precision: int = 10,
+    scale: int = 4,
 ) -> DataFrame:
     """Total sales, mean sale and distinct orders per salesperson.
 
@@ -102,7 +108,8 @@ def employee_sales_performance(
     its lines k times. With ``grain="line"`` TotalSales sums TotalDue per line
     and AvgOrderValue is the per-line mean (rounded half up to 8 places, then
     to 4); with ``grain="order"`` both use each order's total once and the mean
-    is rounded once. AvgOrderValue is null when it does not fit decimal(10,4).
+    is rounded once. AvgOrderValue is null when it does not fit
+    decimal(precision, scale).
     """
     sold = fact.where(F.col("EmployeeKey").isNotNull())
     if grain == "line":
@@ -111,7 +118,7 @@ def employee_sales_performance(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("SalesOrderID").alias("orders"),
         )
-        mean = bounded_decimal(_mean(F.col("sales"), F.col("rows")))
+        mean = bounded_decimal(_mean(F.col("sales"), F.col("rows")), precision, scale)
     else:
         per_employee = (
             _order_totals(sold, "EmployeeKey")
@@ -122,7 +129,7 @@ def employee_sales_performance(
             )
             .withColumn("orders", F.col("rows"))
         )
-        mean = bounded_decimal(F.col("sales") / F.col("rows"))
+        mean = bounded_decimal(F.col("sales") / F.col("rows"), precision, scale)
     multiplicity = employees.groupBy("EmployeeID", "EmployeeName").agg(
         F.count(F.lit(1)).alias("copies")
     )

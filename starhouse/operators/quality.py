@@ -41,6 +41,12 @@ def null_flags(df: DataFrame) -> DataFrame:
     return _per_column(df, lambda c: F.coalesce(F.bool_or(c.isNull()), F.lit(False)), "has_nulls")
 
 
+def first_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
+    """A preview: the first ``n`` rows, in ``order_by`` order when given (a
+    top-k without a full sort), else any ``n`` rows."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values found in two or more rows, with their number of rows.
 

@@ -6,8 +6,8 @@ adds its current lines. Unchanged orders keep their rows, so the merged fact
 equals a rebuild from the same sources.
 
 Each merge writes a new version folder of the fact (a table cannot be
-overwritten while it is read) and then records the version and the new
-watermark in a small state table. A merge with no change after the watermark
+overwritten while it is read) and then appends the version and the new
+watermark to a small state table. A merge with no change after the watermark
 writes nothing, so rerunning with the same watermark changes nothing.
 """
 
@@ -96,9 +96,12 @@ class IncrementalFact:
         return self.spark.read.parquet(self.version_path(state[0]))
 
     def _commit(self, df: DataFrame, version: int, watermark) -> None:
+        """Write the new version's rows, then append its state row; the state
+        is append-only and the highest version wins, so a failed commit
+        leaves the previous version current."""
         df.write.mode("overwrite").parquet(self.version_path(version))
         self.spark.createDataFrame([(version, watermark)], STATE_SCHEMA).write.mode(
-            "overwrite"
+            "append"
         ).parquet(self.state_path)
 
     def load(self, sources: Mapping[str, DataFrame], watermark) -> None:
