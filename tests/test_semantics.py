@@ -273,3 +273,17 @@ def test_ntile_formula_matches_sql_ntile(spark, total):
     df.createOrReplaceTempView("positions")
     expected = [r.g for r in spark.sql("SELECT p, ntile(5) OVER (ORDER BY p) AS g FROM positions ORDER BY p").collect()]
     assert got == expected
+
+
+def test_wider_ratio_type_keeps_large_values(spark):
+    fact = fact_rows(spark, [(1, 3, None, 1, ts(2024, 1, 3), Decimal("1000000.0000"), Decimal("1"))])
+    row = marts.customer_lifetime_value(fact, precision=12, scale=4).collect()[0]
+    assert row.CLV == Decimal("1000000.0000")
+
+
+def test_first_rows_follow_the_order(spark):
+    from starhouse.operators.quality import first_rows
+
+    df = spark.createDataFrame([(i,) for i in range(50)], "k long").repartition(4)
+    assert [r.k for r in first_rows(df, 5, ["k"]).collect()] == [0, 1, 2, 3, 4]
+    assert first_rows(df, 5).count() == 5
