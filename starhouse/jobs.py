@@ -24,7 +24,7 @@ from starhouse.operators import analytics, basket, marts, matching, quality, sta
 from starhouse.plans import refresh
 from starhouse.plans.layers import ALL_SALES, REP_SALES, InMemoryStar, Profile
 from starhouse.schemas import ORDER_DETAIL, ORDER_HEADER
-from starhouse.session import run_folder
+from starhouse.session import run_folder, shared_root
 from starhouse.sources import load_sources
 from starhouse.sources.text import read_text_table, write_text_table
 from starhouse.sources.warehouse import Warehouse, counts_frame
@@ -254,11 +254,20 @@ def fact_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total revenue of the fact against the customer and product marts."""
+    """Total revenue of the fact against the customer and product marts.
+
+    The three totals read the same fact lines, so the columns they need are
+    checkpointed once and the marts are built from that copy.
+    """
     s = _star(spark, source_dir)
-    m = s.marts()
+    shared_root(spark)
+    fact = s.gold["factsales"].select(
+        "SalesOrderID", "CustomerKey", "ProductKey", "OrderDate", "TotalDue"
+    ).checkpoint()
     return quality.revenue_reconciliation(
-        s.gold["factsales"], m["customer_lifetime_value"], m["product_trends"]
+        fact,
+        marts.customer_lifetime_value(fact),
+        marts.product_trends(fact, s.gold["dimproduct"], s.gold["dimdate"]),
     )
 
 

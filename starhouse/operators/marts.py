@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import bounded_decimal, profit as profit_expr
@@ -183,34 +183,36 @@ def product_trends(
 
 def product_trends_gap_filled(trends: DataFrame) -> DataFrame:
     """``trends`` plus a zero row for every month without sales between a
-    product's first and last month with sales, sorted like ``trends``."""
-    months = trends.select(
-        "ProductID",
-        "productName",
-        "Year",
-        "Month",
-        F.make_date(F.col("Year").cast("int"), F.col("Month").cast("int"), F.lit(1)).alias("m"),
-    )
-    spans = months.groupBy("ProductID", "productName").agg(
-        F.min("m").alias("first"), F.max("m").alias("last")
-    )
-    calendar = spans.select(
-        "ProductID",
-        "productName",
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("m"),
+    product's first and last month with sales, sorted like ``trends``.
+
+    One pass: a window per product finds the next month with sales, and each
+    row emits itself followed by zero rows for the months in between. A
+    product's window holds one row per month with sales, bounded by the
+    calendar.
+    """
+    month = F.make_date(F.col("Year").cast("int"), F.col("Month").cast("int"), F.lit(1))
+    by_product = Window.partitionBy("ProductID", "productName").orderBy("_m")
+    dated = trends.withColumn("_m", month).withColumn("_next", F.lead("_m").over(by_product))
+    gap = F.when(
+        F.col("_next") > F.add_months("_m", 1),
+        F.sequence(F.add_months("_m", 1), F.add_months("_next", -1), F.expr("INTERVAL 1 MONTH")),
+    ).otherwise(F.array().cast("array<date>"))
+    zero = F.lit(0).cast(MONEY_SUM)
+    rows = F.concat(
+        F.array(F.struct(F.col("_m").alias("m"), F.col("MonthlySales").alias("s"))),
+        F.transform(gap, lambda m: F.struct(m.alias("m"), zero.alias("s"))),
     )
-    missing = calendar.join(
-        months.select("ProductID", "productName", "m"),
-        ["ProductID", "productName", "m"],
-        "left_anti",
-    ).select(
-        "ProductID",
-        "productName",
-        F.date_format("m", "yyyy").alias("Year"),
-        F.date_format("m", "MM").alias("Month"),
-        F.lit(0).cast(MONEY_SUM).alias("MonthlySales"),
+    return (
+        dated.select("ProductID", "productName", F.explode(rows).alias("_r"))
+        .select(
+            "ProductID",
+            "productName",
+            F.date_format("_r.m", "yyyy").alias("Year"),
+            F.date_format("_r.m", "MM").alias("Month"),
+            F.col("_r.s").alias("MonthlySales"),
+        )
+        .orderBy("ProductID", "Year", "Month")
     )
-    return trends.unionByName(missing).orderBy("ProductID", "Year", "Month")
 
 
 def profit(fact: DataFrame) -> DataFrame:

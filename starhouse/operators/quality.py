@@ -70,23 +70,25 @@ def key_cardinality(fact: DataFrame) -> DataFrame:
     )
 
 
-def _coverage(name: str, fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Distinct fact keys of one dimension, and those the dimension lacks."""
-    per_key = (
-        fact.where(F.col(fact_key).isNotNull())
-        .groupBy(F.col(fact_key).alias("k"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    known = dim.select(F.col(dim_key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    flagged = per_key.join(known.withColumn("known", F.lit(True)), "k", "left")
-    return flagged.agg(
-        F.lit(name).alias("dimension"),
-        F.count(F.lit(1)).alias("fact_keys"),
-        F.count_if(F.col("known").isNull()).alias("missing_keys"),
-        F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0))
-        .cast("bigint")
-        .alias("missing_rows"),
+COVERAGE_KEYS = (
+    ("customer", "CustomerKey", "CustomerID"),
+    ("employee", "EmployeeKey", "EmployeeID"),
+    ("product", "ProductKey", "ProductID"),
+    ("date", "OrderDate", "DateKey"),
+)
+
+
+def _keyed(df: DataFrame, pairs) -> DataFrame:
+    """One row per (dimension, key) of ``df`` for each (dimension, column)
+    pair, the key as its canonical text so that keys of different types share
+    one column; null keys are dropped."""
+    rows = F.explode(
+        F.array(*[
+            F.struct(F.lit(name).alias("dimension"), F.col(column).cast("string").alias("k"))
+            for name, column in pairs
+        ])
     )
+    return df.select(rows.alias("_r")).select("_r.*").where(F.col("k").isNotNull())
 
 
 def fact_key_coverage(
@@ -97,17 +99,38 @@ def fact_key_coverage(
     dim_date: DataFrame,
 ) -> DataFrame:
     """For each dimension key of the fact: distinct keys, missing keys and the
-    fact rows that carry a missing key."""
-    parts = [
-        _coverage("customer", fact, "CustomerKey", dim_customer, "CustomerID"),
-        _coverage("employee", fact, "EmployeeKey", dim_employee, "EmployeeID"),
-        _coverage("product", fact, "ProductKey", dim_product, "ProductID"),
-        _coverage("date", fact, "OrderDate", dim_date, "DateKey"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fact rows that carry a missing key.
+
+    The fact is read once: its four keys are unpivoted into (dimension, key)
+    rows, counted per key, and matched against the union of the dimensions'
+    distinct keys in a single join.
+    """
+    per_key = (
+        _keyed(fact, [(name, f) for name, f, _ in COVERAGE_KEYS])
+        .groupBy("dimension", "k")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    dims = {"customer": dim_customer, "employee": dim_employee, "product": dim_product, "date": dim_date}
+    known = None
+    for name, _, key in COVERAGE_KEYS:
+        part = _keyed(dims[name], [(name, key)])
+        known = part if known is None else known.unionByName(part)
+    known = known.distinct().withColumn("known", F.lit(True))
+    flagged = per_key.join(known, ["dimension", "k"], "left")
+    counted = flagged.groupBy("dimension").agg(
+        F.count(F.lit(1)).alias("fact_keys"),
+        F.count_if(F.col("known").isNull()).alias("missing_keys"),
+        F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("missing_rows"),
+    )
+    names = fact.sparkSession.createDataFrame([(n,) for n, _, _ in COVERAGE_KEYS], "dimension string")
+    return names.join(counted, "dimension", "left").select(
+        "dimension",
+        F.coalesce("fact_keys", F.lit(0)).alias("fact_keys"),
+        F.coalesce("missing_keys", F.lit(0)).alias("missing_keys"),
+        F.coalesce("missing_rows", F.lit(0)).cast("bigint").alias("missing_rows"),
+    )
 
 
 def order_detail_dedup(order_detail: DataFrame) -> DataFrame:
