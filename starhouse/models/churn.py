@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.models.features import FEATURES, customer_history, log_scaled
+from starhouse.session import shared_root
 
 
 def _latest(fact: DataFrame):
@@ -61,9 +62,18 @@ def holdout_auc(fact: DataFrame, horizon_days: int = 90, seed: int = 11) -> floa
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test_part))
 
 
+HISTORY_COLUMNS = ("CustomerKey", "SalesOrderID", "ProductKey", "OrderDate", "TotalDue", "OnlineOrderFlag")
+
+
 def churn_propensity(fact: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Every customer of the fact with its features as of the latest order
-    date and ``churn_probability`` for the next ``horizon_days``."""
+    date and ``churn_probability`` for the next ``horizon_days``.
+
+    Training and scoring both read the fact's order history, so the columns
+    they use are checkpointed once.
+    """
+    shared_root(fact.sparkSession)
+    fact = fact.select(*HISTORY_COLUMNS).checkpoint()
     model = train(fact, horizon_days)
     current = log_scaled(customer_history(fact, _latest(fact)), FEATURES)
     return model.transform(current).select(
