@@ -24,7 +24,7 @@ from starhouse.operators import analytics, basket, marts, matching, quality, sta
 from starhouse.plans import refresh
 from starhouse.plans.layers import ALL_SALES, REP_SALES, InMemoryStar, Profile
 from starhouse.schemas import ORDER_DETAIL, ORDER_HEADER
-from starhouse.session import run_folder, shared_root
+from starhouse.session import checkpointed, run_folder
 from starhouse.sources import load_sources
 from starhouse.sources.text import read_text_table, write_text_table
 from starhouse.sources.warehouse import Warehouse, counts_frame
@@ -260,10 +260,9 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpointed once and the marts are built from that copy.
     """
     s = _star(spark, source_dir)
-    shared_root(spark)
-    fact = s.gold["factsales"].select(
-        "SalesOrderID", "CustomerKey", "ProductKey", "OrderDate", "TotalDue"
-    ).checkpoint()
+    fact = checkpointed(
+        s.gold["factsales"].select("SalesOrderID", "CustomerKey", "ProductKey", "OrderDate", "TotalDue")
+    )
     return quality.revenue_reconciliation(
         fact,
         marts.customer_lifetime_value(fact),

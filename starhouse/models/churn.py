@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.models.features import FEATURES, customer_history, log_scaled
-from starhouse.session import shared_root
+from starhouse.session import checkpointed
 
 
 def _latest(fact: DataFrame):
@@ -56,7 +56,7 @@ def train(fact: DataFrame, horizon_days: int = 90) -> PipelineModel:
 
 def holdout_auc(fact: DataFrame, horizon_days: int = 90, seed: int = 11) -> float:
     """Area under the ROC curve on a 30% hold-out of the training snapshot."""
-    data = log_scaled(training_set(fact, horizon_days), FEATURES)
+    data = checkpointed(log_scaled(training_set(fact, horizon_days), FEATURES))
     fit_part, test_part = data.randomSplit([0.7, 0.3], seed)
     model = _pipeline().fit(fit_part)
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test_part))
@@ -72,8 +72,7 @@ def churn_propensity(fact: DataFrame, horizon_days: int = 90) -> DataFrame:
     Training and scoring both read the fact's order history, so the columns
     they use are checkpointed once.
     """
-    shared_root(fact.sparkSession)
-    fact = fact.select(*HISTORY_COLUMNS).checkpoint()
+    fact = checkpointed(fact.select(*HISTORY_COLUMNS))
     model = train(fact, horizon_days)
     current = log_scaled(customer_history(fact, _latest(fact)), FEATURES)
     return model.transform(current).select(

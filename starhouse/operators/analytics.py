@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions import month_start
 from starhouse.operators.ordering import ntile_of, with_position
-from starhouse.session import shared_root
+from starhouse.session import checkpointed
 
 MONEY_SUM = "decimal(29,4)"
 
@@ -79,13 +79,14 @@ def customer_rfm_segments(order_header: DataFrame, customer: DataFrame) -> DataF
         F.sum("TotalDue").cast(MONEY_SUM).alias("monetary"),
     )
     reference = per_customer.select(F.max("_last")).scalar()
-    shared_root(order_header.sparkSession)
-    measures = per_customer.select(
-        "CustomerID",
-        _whole_days(F.col("_last"), reference).alias("recency_days"),
-        "frequency",
-        "monetary",
-    ).checkpoint()
+    measures = checkpointed(
+        per_customer.select(
+            "CustomerID",
+            _whole_days(F.col("_last"), reference).alias("recency_days"),
+            "frequency",
+            "monetary",
+        )
+    )
     total = measures.select(F.count(F.lit(1))).scalar()
     r = with_position(measures, F.desc("recency_days"), F.asc("CustomerID"), name="_p").select(
         "CustomerID", ntile_of("_p", total, 5).alias("r_score")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.session import shared_root
+from starhouse.session import checkpointed
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -25,9 +25,8 @@ def with_position(df: DataFrame, *order_by: Column | str, name: str = "position"
     ``order_by`` must be a total order (end it with a unique key) for the
     positions to be reproducible.
     """
-    shared_root(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    numbered = (
+    numbered = checkpointed(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
@@ -35,7 +34,6 @@ def with_position(df: DataFrame, *order_by: Column | str, name: str = "position"
             "_local",
             F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
         )
-        .checkpoint()
     )
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(

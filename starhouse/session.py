@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,3 +39,20 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/starhouse/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised once in the shared checkpoint folder, with its
+    lineage cut there.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    (a plain eager checkpoint computes it twice: once to count, once to
+    write). A lost executor later re-reads the checkpoint files instead of
+    recomputing the plan.
+    """
+    shared_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

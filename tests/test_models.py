@@ -12,7 +12,12 @@ from starhouse.sources import load_sources
 
 
 def test_churn_model_beats_chance_on_held_out_customers(spark, small_dir):
-    assert holdout_auc(jobs.fact_sales(spark, small_dir)) > 0.6
+    # About 500 held-out customers: an AUC of 0.55 is two standard errors
+    # above chance. Several splits guard against one lucky split.
+    fact = jobs.fact_sales(spark, small_dir)
+    scores = [holdout_auc(fact, seed=seed) for seed in (1, 2, 3)]
+    assert min(scores) > 0.55
+    assert sum(scores) / len(scores) > 0.6
     scored = jobs.churn_propensity_model(spark, small_dir)
     rows = scored.collect()
     assert len(rows) == len({r.CustomerKey for r in rows})
