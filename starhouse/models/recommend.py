@@ -13,6 +13,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.session import checkpointed
+
 INT_MAX = 2**31 - 1
 
 
@@ -24,7 +26,7 @@ def interactions(fact: DataFrame) -> DataFrame:
 def recommend(fact: DataFrame, k: int = 5, rank: int = 10, seed: int = 7) -> DataFrame:
     """Top ``k`` products per customer: CustomerKey, ProductKey, rank, score,
     already_bought. ALS needs integer ids; larger keys raise an error."""
-    pairs = interactions(fact)
+    pairs = checkpointed(interactions(fact))
     bounds = pairs.agg(F.max("CustomerKey"), F.max("ProductKey"), F.min("CustomerKey"), F.min("ProductKey")).first()
     if bounds[0] is None:
         return fact.sparkSession.createDataFrame(

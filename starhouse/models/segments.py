@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.models.features import log_scaled
+from starhouse.session import checkpointed
 
 RFM = ("recency_days", "frequency", "monetary")
 
@@ -37,7 +38,7 @@ def customer_segments(order_header: DataFrame, customer: DataFrame, k: int = 4,
     The measures are log-scaled and standardised before k-means, so each
     carries similar weight.
     """
-    measures = rfm(order_header, customer)
+    measures = checkpointed(rfm(order_header, customer))
     numeric = measures.select(
         "CustomerID", *[F.col(c).cast("double").alias(f"_{c}") for c in RFM]
     )

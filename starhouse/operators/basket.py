@@ -18,6 +18,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.session import checkpointed
+
 
 def baskets(lines: DataFrame) -> DataFrame:
     """One row per order: the sorted array of its distinct products."""
@@ -52,7 +54,7 @@ def frequent_sets(
 def frequent_product_sets(order_detail: DataFrame, share: float = 0.01) -> DataFrame:
     """Product sets bought together in at least ``share`` of orders (the
     count rounded up), of any size."""
-    b = baskets(order_detail)
+    b = checkpointed(baskets(order_detail))
     orders = b.count()
     return frequent_sets(b, max(1, math.ceil(Fraction(str(share)) * orders)), total=orders)
 
@@ -64,7 +66,7 @@ def product_pair_affinity(order_detail: DataFrame, product: DataFrame, min_order
     Only lines of known products count.
     """
     known = order_detail.join(product.select("ProductID"), "ProductID", "left_semi")
-    sets = frequent_sets(baskets(known), min_orders)
+    sets = frequent_sets(checkpointed(baskets(known)), min_orders)
     singles = sets.where(F.size("items") == 1).select(
         F.col("items")[0].alias("product_a"), F.col("orders").alias("_a_orders")
     )
