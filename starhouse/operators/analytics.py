@@ -1,9 +1,10 @@
 """Sales analytics over the order headers, order lines and the star.
 
 Measures are computed with grouped aggregates (partial aggregation before
-every shuffle, so a hot customer or product is combined map-side), and ranks
-within a month use a window partitioned by month with a rank filter, which
-Spark turns into a per-task group limit ahead of the shuffle.
+every shuffle, so a hot customer or product is combined map-side). A top-k
+within a month uses a window partitioned by month with a rank filter, which
+Spark turns into a per-task group limit ahead of the shuffle; full ranks
+within a month come from range-partitioned global positions.
 """
 
 from __future__ import annotations
@@ -42,9 +43,33 @@ def sales_rollup_territory_month(order_header: DataFrame) -> DataFrame:
     return cubed.select(level.alias("level"), "TerritoryID", "month", "orders", "revenue")
 
 
+def dense_rank_within(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """``df`` with the dense rank of ``value`` (highest first) within each
+    ``group``, without gathering a group into one task.
+
+    The distinct (group, value) pairs get global positions in the order
+    group, value descending; a value's dense rank is its position minus the
+    first position of its group, plus one.
+    """
+    values = df.select(group, value).distinct()
+    placed = with_position(values, F.asc_nulls_first(group), F.desc_nulls_last(value), name="_p")
+    firsts = placed.groupBy(F.col(group).alias("_g")).agg(F.min("_p").alias("_first"))
+    ranks = placed.join(firsts, placed[group].eqNullSafe(firsts["_g"])).select(
+        F.col(group).alias("_rg"),
+        F.col(value).alias("_rv"),
+        (F.col("_p") - F.col("_first") + 1).cast("int").alias(name),
+    )
+    matched = df[group].eqNullSafe(ranks["_rg"]) & df[value].eqNullSafe(ranks["_rv"])
+    return df.join(ranks, matched, "left").drop("_rg", "_rv")
+
+
 def salesperson_monthly_rank(order_header: DataFrame, employee: DataFrame) -> DataFrame:
     """Monthly revenue and order count per known salesperson, with the dense
-    rank of the revenue among all salespeople that month."""
+    rank of the revenue among all salespeople that month.
+
+    The rank is computed from global positions of the distinct monthly
+    revenues, so a month with very many salespeople is spread over tasks.
+    """
     staff = employee.select(F.col("BusinessEntityID").alias("SalesPersonID"))
     monthly = (
         order_header.join(staff, "SalesPersonID", "left_semi")
@@ -54,8 +79,9 @@ def salesperson_monthly_rank(order_header: DataFrame, employee: DataFrame) -> Da
             F.count(F.lit(1)).alias("orders"),
         )
     )
-    by_month = Window.partitionBy("month").orderBy(F.desc("revenue"))
-    return monthly.withColumn("rank_in_month", F.dense_rank().over(by_month).cast("int"))
+    return dense_rank_within(monthly, "month", "revenue", "rank_in_month").select(
+        "SalesPersonID", "month", "revenue", "orders", "rank_in_month"
+    )
 
 
 def _whole_days(start, end):

@@ -287,3 +287,18 @@ def test_first_rows_follow_the_order(spark):
     df = spark.createDataFrame([(i,) for i in range(50)], "k long").repartition(4)
     assert [r.k for r in first_rows(df, 5, ["k"]).collect()] == [0, 1, 2, 3, 4]
     assert first_rows(df, 5).count() == 5
+
+
+def test_dense_rank_within_groups_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from starhouse.operators.analytics import dense_rank_within
+
+    rows = [(g, v, i) for i, (g, v) in enumerate(
+        [(1, 5), (1, 5), (1, 3), (1, None), (2, 7), (None, 1), (None, 1), (None, 4), (3, 0)]
+    )]
+    df = spark.createDataFrame(rows, "g long, v long, id long").repartition(3)
+    got = {r.id: r.rk for r in dense_rank_within(df, "g", "v", "rk").collect()}
+    window = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
+    expected = {r.id: r.rk for r in df.withColumn("rk", F.dense_rank().over(window)).collect()}
+    assert got == expected
