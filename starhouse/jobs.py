@@ -547,3 +547,11 @@ def product_subcategory_trends(spark: SparkSession, source_dir: str) -> DataFram
     return analytics.product_subcategory_trends(
         fact_sales(spark, source_dir), load_sources(spark, source_dir)["product"]
     )
+
+
+def customer_rejected_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts the customer dimension drops, with the reason."""
+    src = load_sources(spark, source_dir)
+    return quality.customer_rejected_accounts(
+        src["sales_customer"], src["person"], src["entity_address"], src["postal_address"], src["state_province"]
+    )

@@ -237,3 +237,54 @@ def source_row_counts(sources) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def customer_rejected_accounts(
+    customer: DataFrame,
+    person: DataFrame,
+    entity_address: DataFrame,
+    address: DataFrame,
+    state: DataFrame,
+) -> DataFrame:
+    """Accounts the customer dimension drops, each with the first reason that
+    applies: ``no_person`` (no PersonID), ``unknown_person``, ``no_address``
+    (the person has no address link), ``unknown_address`` (no link names a
+    known address) or ``unknown_state`` (no linked address has a known state).
+
+    Each person's links are summarised once (how many links, how many reach a
+    known address, how many reach a known state), so the check is a few
+    grouped joins on the person key rather than a join per account.
+    """
+    located = (
+        entity_address.select("BusinessEntityID", "AddressID")
+        .join(address.select("AddressID", "StateProvinceID"), "AddressID", "left")
+        .join(
+            state.select("StateProvinceID").distinct().withColumn("_state_known", F.lit(True)),
+            "StateProvinceID",
+            "left",
+        )
+        .groupBy(F.col("BusinessEntityID").alias("PersonID"))
+        .agg(
+            F.count(F.lit(1)).alias("_links"),
+            F.count("StateProvinceID").alias("_known_addresses"),
+            F.count("_state_known").alias("_known_states"),
+        )
+    )
+    people = person.select(F.col("BusinessEntityID").alias("PersonID")).distinct().withColumn(
+        "_person_known", F.lit(True)
+    )
+    checked = (
+        customer.select("CustomerID", "PersonID", "AccountNumber")
+        .join(people, "PersonID", "left")
+        .join(located, "PersonID", "left")
+    )
+    reason = (
+        F.when(F.col("PersonID").isNull(), "no_person")
+        .when(F.col("_person_known").isNull(), "unknown_person")
+        .when(F.coalesce("_links", F.lit(0)) == 0, "no_address")
+        .when(F.col("_known_addresses") == 0, "unknown_address")
+        .when(F.col("_known_states") == 0, "unknown_state")
+    )
+    return checked.select("CustomerID", "PersonID", "AccountNumber", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )

@@ -83,3 +83,19 @@ SELECT SalesOrderDetailID, any_value(SalesOrderID) AS SalesOrderID, any_value(Pr
        any_value(OrderQty) AS OrderQty, any_value(LineTotal) AS LineTotal, COUNT(*) AS copies
 FROM order_detail GROUP BY SalesOrderDetailID
 """
+
+CUSTOMER_REJECTED_ACCOUNTS_SQL = """
+SELECT * FROM (
+  SELECT c.CustomerID, c.PersonID, c.AccountNumber,
+         CASE WHEN c.PersonID IS NULL THEN 'no_person'
+              WHEN NOT EXISTS (SELECT 1 FROM person p WHERE p.BusinessEntityID = c.PersonID) THEN 'unknown_person'
+              WHEN NOT EXISTS (SELECT 1 FROM entity_address ea WHERE ea.BusinessEntityID = c.PersonID) THEN 'no_address'
+              WHEN NOT EXISTS (SELECT 1 FROM entity_address ea JOIN postal_address a ON ea.AddressID = a.AddressID
+                               WHERE ea.BusinessEntityID = c.PersonID) THEN 'unknown_address'
+              WHEN NOT EXISTS (SELECT 1 FROM entity_address ea JOIN postal_address a ON ea.AddressID = a.AddressID
+                               JOIN state_province s ON a.StateProvinceID = s.StateProvinceID
+                               WHERE ea.BusinessEntityID = c.PersonID) THEN 'unknown_state'
+         END AS reason
+  FROM sales_customer c)
+WHERE reason IS NOT NULL
+"""

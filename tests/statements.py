@@ -27,7 +27,7 @@ QUERY_STATEMENTS = {
     **_pairs(quality_sql, [
         "null_counts", "null_flags", "non_null_counts", "duplicate_keys", "key_cardinality",
         "fact_key_coverage", "revenue_reconciliation", "customer_last_order",
-        "fact_rejected_lines", "order_detail_dedup",
+        "fact_rejected_lines", "order_detail_dedup", "customer_rejected_accounts",
     ]),
     **_pairs(analytics_sql, [
         "sales_rollup_territory_month", "salesperson_monthly_rank", "customer_rfm_segments",
