@@ -29,7 +29,7 @@ from starhouse.sources import load_sources
 from starhouse.sources.text import read_text_table, write_text_table
 from starhouse.sources.warehouse import Warehouse, counts_frame
 from starhouse.streaming.orders import (
-    fact_lines,
+    read_fact_append,
     read_landing,
     start_daily_revenue,
     start_fact_append,
@@ -487,9 +487,11 @@ def streaming_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
     folder = run_folder(spark, "fact-append")
     lines = read_landing(spark, source_dir, ORDER_DETAIL, "order_detail*.parquet", files_per_batch=1)
-    stream = fact_lines(lines, src["order_header"], src["product"], src["sales_customer"])
-    start_fact_append(stream, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/table")
+    start_fact_append(
+        lines, src["order_header"], src["product"], src["sales_customer"],
+        f"{folder}/table", f"{folder}/checkpoint",
+    ).awaitTermination()
+    return read_fact_append(spark, f"{folder}/table")
 
 
 # Baskets and matching ------------------------------------------------------------

@@ -10,10 +10,13 @@ micro-batch, so rows are neither lost nor counted twice.
   state has one row per order day, which bounds it by the calendar, and every
   micro-batch replaces the output table with the complete totals, so
   replaying a batch after a failure writes the same table again.
-* ``fact_lines`` joins arriving order lines to the order headers and checks
-  products and customers (stream-static joins), and appends to a Parquet
-  table. The file sink records each committed batch in its metadata log, so a
-  replayed batch is never appended twice and readers see committed files only.
+* ``start_fact_append`` joins each micro-batch of arriving order lines to
+  the order headers and checks products and customers. The header table is
+  read for the batch's range of order ids only, so Parquet row-group
+  statistics skip the rest of a large header table instead of scanning it
+  for every batch. Each batch writes its own ``batch_id`` partition of the
+  output with dynamic partition overwrite: a batch replayed after a failure
+  replaces its earlier attempt and is never appended twice.
 """
 
 from __future__ import annotations
@@ -96,14 +99,37 @@ def fact_lines(
 
 
 def start_fact_append(
-    lines: DataFrame, output_path: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    order_header: DataFrame,
+    product: DataFrame,
+    customer: DataFrame,
+    output_path: str,
+    checkpoint: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Append the rows of the streaming DataFrame ``lines`` to ``output_path``."""
-    writer = (
-        lines.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Append the fact rows of the order lines arriving in ``lines`` to
+    ``output_path``, one ``batch_id`` partition per micro-batch."""
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        bounds = batch.agg(F.min("SalesOrderID"), F.max("SalesOrderID")).first()
+        if bounds is None or bounds[0] is None:
+            return
+        headers = order_header.where(F.col("SalesOrderID").between(bounds[0], bounds[1]))
+        rows = fact_lines(batch, headers, product, customer).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        )
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(output_path)
+        )
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_fact_append(spark: SparkSession, output_path: str) -> DataFrame:
+    """The appended fact rows, without the batch partition column."""
+    return spark.read.parquet(output_path).drop("batch_id")

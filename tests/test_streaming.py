@@ -12,7 +12,7 @@ from starhouse.schemas import ORDER_DETAIL, ORDER_HEADER
 from starhouse.sources import load_sources
 from starhouse.streaming.orders import (
     daily_revenue,
-    fact_lines,
+    read_fact_append,
     read_landing,
     start_daily_revenue,
     start_fact_append,
@@ -62,9 +62,10 @@ def test_fact_append_survives_restart_without_duplicates(spark, small_dir, scrat
         for f in batch:
             os.rename(os.path.join(staging, f), os.path.join(landing, f))
         lines = read_landing(spark, landing, ORDER_DETAIL, "order_detail*.parquet", files_per_batch=1)
-        stream = fact_lines(lines, src["order_header"], src["product"], src["sales_customer"])
-        start_fact_append(stream, out, checkpoint).awaitTermination()
-    got = Counter(map(tuple, spark.read.parquet(out).collect()))
+        start_fact_append(
+            lines, src["order_header"], src["product"], src["sales_customer"], out, checkpoint
+        ).awaitTermination()
+    got = Counter(map(tuple, read_fact_append(spark, out).collect()))
     full = fact_sales(src["order_header"], src["order_detail"], src["product"], src["sales_customer"])
     expected = Counter(
         map(tuple, full.select("SalesOrderID", "ProductKey", "CustomerKey", "LineTotal", "TotalDue").collect())
