@@ -557,3 +557,8 @@ def customer_rejected_accounts(spark: SparkSession, source_dir: str) -> DataFram
     return quality.customer_rejected_accounts(
         src["sales_customer"], src["person"], src["entity_address"], src["postal_address"], src["state_province"]
     )
+
+
+def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue and shipped share per month and order status."""
+    return analytics.order_status_funnel(load_sources(spark, source_dir)["order_header"])

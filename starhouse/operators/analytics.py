@@ -366,3 +366,17 @@ def product_subcategory_trends(fact: DataFrame, product: DataFrame) -> DataFrame
         F.sum("_revenue").cast(MONEY_SUM).alias("revenue"),
         F.sum("_qty").cast("bigint").alias("quantity"),
     )
+
+
+def order_status_funnel(order_header: DataFrame) -> DataFrame:
+    """Orders, revenue and the shipped share per month of order and status.
+
+    ``shipped`` counts orders with a ShipDate; ``shipped_share`` is shipped
+    over orders as a double.
+    """
+    return order_header.groupBy(month_start("OrderDate").alias("month"), "Status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("TotalDue").cast(MONEY_SUM).alias("revenue"),
+        F.count("ShipDate").alias("shipped"),
+        (F.count("ShipDate") / F.count(F.lit(1))).cast("double").alias("shipped_share"),
+    )

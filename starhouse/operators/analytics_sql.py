@@ -140,3 +140,9 @@ SELECT p.SubcategoryName AS subCategoryName, {_MONTH} AS month,
 FROM fact_sales f JOIN product p ON f.ProductKey = p.ProductID
 GROUP BY 1, 2
 """)
+
+ORDER_STATUS_FUNNEL_SQL = f"""
+SELECT {_MONTH} AS month, Status, COUNT(*) AS orders, CAST(SUM(TotalDue) AS DECIMAL(29,4)) AS revenue,
+       COUNT(ShipDate) AS shipped, CAST(COUNT(ShipDate) AS DOUBLE) / COUNT(*) AS shipped_share
+FROM order_header GROUP BY 1, 2
+"""
