@@ -562,3 +562,77 @@ def customer_rejected_accounts(spark: SparkSession, source_dir: str) -> DataFram
 def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, revenue and shipped share per month and order status."""
     return analytics.order_status_funnel(load_sources(spark, source_dir)["order_header"])
+
+
+# Staged tables and building blocks -------------------------------------------------
+
+
+def stage_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged accounts: the five customer columns the star uses."""
+    return staging.stage_table(load_sources(spark, source_dir), "customer")
+
+
+def stage_address(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged postal addresses."""
+    return staging.stage_table(load_sources(spark, source_dir), "address")
+
+
+def stage_entity_address(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged person-to-address links, repeated links kept."""
+    return staging.stage_table(load_sources(spark, source_dir), "entity_address")
+
+
+def stage_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged states with the state's name renamed to stateName."""
+    return staging.stage_table(load_sources(spark, source_dir), "state")
+
+
+def stage_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged employees: the fourteen columns the star uses."""
+    return staging.stage_table(load_sources(spark, source_dir), "employee")
+
+
+def stage_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged products with productName and subCategoryName."""
+    return staging.stage_table(load_sources(spark, source_dir), "product")
+
+
+def stage_order_header(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged order headers."""
+    return staging.stage_table(load_sources(spark, source_dir), "order_header")
+
+
+def stage_order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged order lines, repeated lines kept."""
+    return staging.stage_table(load_sources(spark, source_dir), "order_detail")
+
+
+def employees_with_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees named as salesperson on at least one order (a semi join)."""
+    src = load_sources(spark, source_dir)
+    sellers = src["order_header"].select(F.col("SalesPersonID").alias("BusinessEntityID"))
+    return src["employee"].join(sellers, "BusinessEntityID", "left_semi").select(
+        "BusinessEntityID", "NationalIDNumber", "JobTitle"
+    )
+
+
+def order_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct calendar years of order dates."""
+    header = load_sources(spark, source_dir)["order_header"]
+    return header.select(F.year("OrderDate").alias("OrderYear")).where(F.col("OrderYear").isNotNull()).distinct()
+
+
+def order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of the order headers and of those with a salesperson and a
+    purchase order number."""
+    header = load_sources(spark, source_dir)["order_header"]
+    return header.agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("SalesPersonID").alias("with_salesperson"),
+        F.count("PurchaseOrderNumber").alias("with_purchase_order"),
+    )
+
+
+def date_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five rows of the date dimension in DateKey order."""
+    return quality.first_rows(dim_date(spark, source_dir), 5, ["DateKey"])

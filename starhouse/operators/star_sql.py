@@ -148,3 +148,62 @@ STAGE_ENGLISH_DESCRIPTIONS_SQL = """
 SELECT ProductModelID, ProductDescriptionID, CultureID, Description
 FROM product_description WHERE rtrim(CultureID) = 'en'
 """
+
+STAGE_CUSTOMER_SQL = "SELECT CustomerID, PersonID, StoreID, TerritoryID, AccountNumber FROM sales_customer"
+
+STAGE_ADDRESS_SQL = """
+SELECT AddressID, AddressLine1, AddressLine2, City, StateProvinceID, PostalCode, SpatialLocation
+FROM postal_address
+"""
+
+STAGE_ENTITY_ADDRESS_SQL = "SELECT BusinessEntityID, AddressID FROM entity_address"
+
+STAGE_STATE_SQL = """
+SELECT StateProvinceID, StateProvinceCode, CountryRegionCode, IsOnlyStateProvinceFlag, Name AS stateName
+FROM state_province
+"""
+
+STAGE_EMPLOYEE_SQL = """
+SELECT BusinessEntityID, NationalIDNumber, LoginID, OrganizationNode, OrganizationLevel, JobTitle,
+       BirthDate, MaritalStatus, Gender, HireDate, SalariedFlag, VacationHours, SickLeaveHours, CurrentFlag
+FROM employee
+"""
+
+STAGE_PRODUCT_SQL = """
+SELECT ProductID, Name AS productName, ProductNumber, MakeFlag, FinishedGoodsFlag, Color,
+       SafetyStockLevel, ReorderPoint, StandardCost, ListPrice, Size, SizeUnitMeasureCode,
+       WeightUnitMeasureCode, Weight, DaysToManufacture, ProductLine, Class, Style,
+       ProductSubcategoryID, SubcategoryName AS subCategoryName, ProductCategoryID, ProductModelID,
+       SellStartDate, SellEndDate, DiscontinuedDate
+FROM product
+"""
+
+STAGE_ORDER_HEADER_SQL = """
+SELECT SalesOrderID, RevisionNumber, OrderDate, DueDate, ShipDate, Status, OnlineOrderFlag,
+       SalesOrderNumber, PurchaseOrderNumber, AccountNumber, CustomerID, SalesPersonID, TerritoryID,
+       CreditCardApprovalCode, SubTotal, TaxAmt, Freight, TotalDue, Comment
+FROM order_header
+"""
+
+STAGE_ORDER_DETAIL_SQL = """
+SELECT SalesOrderID, SalesOrderDetailID, CarrierTrackingNumber, OrderQty, ProductID, UnitPrice,
+       UnitPriceDiscount, LineTotal
+FROM order_detail
+"""
+
+EMPLOYEES_WITH_SALES_SQL = """
+SELECT BusinessEntityID, NationalIDNumber, JobTitle FROM employee
+WHERE BusinessEntityID IN (SELECT SalesPersonID FROM order_header)
+"""
+
+ORDER_YEARS_SQL = """
+SELECT DISTINCT CAST(year(OrderDate) AS INTEGER) AS OrderYear FROM order_header WHERE OrderDate IS NOT NULL
+"""
+
+ORDER_COUNTS_SQL = """
+SELECT COUNT(*) AS orders, COUNT(SalesPersonID) AS with_salesperson,
+       COUNT(PurchaseOrderNumber) AS with_purchase_order
+FROM order_header
+"""
+
+DATE_PREVIEW_SQL = with_star("SELECT * FROM dim_date ORDER BY DateKey LIMIT 5")

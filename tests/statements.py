@@ -15,6 +15,9 @@ QUERY_STATEMENTS = {
         "clean_customer", "clean_employee", "clean_employee_rep", "clean_fact",
         "clean_fact_rep", "clean_product_rep", "stage_person_names",
         "stage_current_department", "stage_current_cost", "stage_english_descriptions",
+        "stage_customer", "stage_address", "stage_entity_address", "stage_state", "stage_employee",
+        "stage_product", "stage_order_header", "stage_order_detail", "employees_with_sales",
+        "order_years", "order_counts", "date_preview",
     ]),
     **_pairs(marts_sql, [
         "customer_lifetime_value", "customer_lifetime_value_rep",
