@@ -66,3 +66,24 @@ def test_recommendations_are_ranked_and_flag_past_purchases(spark, small_dir):
         for r in jobs.fact_sales(spark, small_dir).select("CustomerKey", "ProductKey").distinct().collect()
     }
     assert all(r.already_bought == ((r.CustomerKey, r.ProductKey) in bought) for r in recs)
+
+
+def test_recommendations_find_held_out_purchases_better_than_chance(spark, small_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from starhouse.models.recommend import recommend
+
+    fact = jobs.fact_sales(spark, small_dir)
+    latest = Window.partitionBy("CustomerKey")
+    marked = fact.withColumn("_last", F.max("SalesOrderID").over(latest))
+    train = marked.where(F.col("SalesOrderID") != F.col("_last")).drop("_last")
+    held = marked.where(F.col("SalesOrderID") == F.col("_last")).select("CustomerKey", "ProductKey").distinct()
+    recs = recommend(train).select("CustomerKey", "ProductKey")
+    scored = held.join(train.select("CustomerKey").distinct(), "CustomerKey", "left_semi")
+    hits = scored.join(recs, ["CustomerKey", "ProductKey"], "left_semi").count()
+    products = fact.select("ProductKey").distinct().count()
+    chance = 5 / products
+    # Thousands of held-out pairs put the standard error near 0.006, so half
+    # again the chance rate is far outside what luck gives.
+    assert hits / scored.count() > 1.5 * chance
