@@ -87,3 +87,25 @@ def test_recommendations_find_held_out_purchases_better_than_chance(spark, small
     # Thousands of held-out pairs put the standard error near 0.006, so half
     # again the chance rate is far outside what luck gives.
     assert hits / scored.count() > 1.5 * chance
+
+
+def test_forecast_beats_last_month_on_held_out_months(spark, small_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from starhouse.models.forecast import linear_forecast
+
+    header = load_sources(spark, small_dir)["order_header"]
+    cutoff = header.agg(F.max("OrderDate")).first()[0]
+    first_held = (dt.date(cutoff.year, cutoff.month, 1) - dt.timedelta(days=62)).replace(day=1)
+    train = header.where(F.col("OrderDate") < F.lit(first_held).cast("timestamp_ntz"))
+    forecast = {(r.TerritoryID, r.month): r.forecast_revenue for r in linear_forecast(train).collect()}
+    actual = {(r.TerritoryID, r.month): r.revenue for r in monthly_revenue(header).collect()}
+    last_month = (first_held - dt.timedelta(days=1)).replace(day=1)
+    history = {(r.TerritoryID, r.month): r.revenue for r in monthly_revenue(train).collect()}
+    trend_error = sum(abs(f - actual.get(k, 0.0)) for k, f in forecast.items())
+    naive_error = sum(abs(history.get((k[0], last_month), 0.0) - actual.get(k, 0.0)) for k in forecast)
+    assert {m for _, m in forecast} == {first_held, (first_held + dt.timedelta(days=32)).replace(day=1),
+                                        (first_held + dt.timedelta(days=63)).replace(day=1)}
+    assert trend_error < naive_error
