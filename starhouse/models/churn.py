@@ -50,8 +50,12 @@ def _pipeline() -> Pipeline:
     ])
 
 
-def train(fact: DataFrame, horizon_days: int = 90) -> PipelineModel:
-    return _pipeline().fit(log_scaled(training_set(fact, horizon_days), FEATURES))
+def train(fact: DataFrame, horizon_days: int = 90) -> PipelineModel | None:
+    """The fitted pipeline, or None when no customer predates the snapshot."""
+    data = checkpointed(log_scaled(training_set(fact, horizon_days), FEATURES))
+    if data.isEmpty():
+        return None
+    return _pipeline().fit(data)
 
 
 def holdout_auc(fact: DataFrame, horizon_days: int = 90, seed: int = 11) -> float:
@@ -62,6 +66,10 @@ def holdout_auc(fact: DataFrame, horizon_days: int = 90, seed: int = 11) -> floa
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test_part))
 
 
+SCORED_SCHEMA = (
+    "CustomerKey bigint, recency_days double, frequency double, monetary double, "
+    "churn_probability double"
+)
 HISTORY_COLUMNS = ("CustomerKey", "SalesOrderID", "ProductKey", "OrderDate", "TotalDue", "OnlineOrderFlag")
 
 
@@ -73,8 +81,15 @@ def churn_propensity(fact: DataFrame, horizon_days: int = 90) -> DataFrame:
     they use are checkpointed once.
     """
     fact = checkpointed(fact.select(*HISTORY_COLUMNS))
+    if fact.isEmpty():
+        return fact.sparkSession.createDataFrame([], SCORED_SCHEMA)
     model = train(fact, horizon_days)
     current = log_scaled(customer_history(fact, _latest(fact)), FEATURES)
+    if model is None:
+        return current.select(
+            "CustomerKey", "recency_days", "frequency", "monetary",
+            F.lit(None).cast("double").alias("churn_probability"),
+        )
     return model.transform(current).select(
         "CustomerKey",
         "recency_days",

@@ -39,6 +39,8 @@ def customer_segments(order_header: DataFrame, customer: DataFrame, k: int = 4,
     carries similar weight.
     """
     measures = checkpointed(rfm(order_header, customer))
+    if measures.isEmpty():
+        return measures.withColumn("segment", F.lit(None).cast("int"))
     numeric = measures.select(
         "CustomerID", *[F.col(c).cast("double").alias(f"_{c}") for c in RFM]
     )

@@ -11,6 +11,7 @@ SELECT CASE GROUPING(TerritoryID, month) WHEN 0 THEN 'territory_month' WHEN 1 TH
        TerritoryID, month, COUNT(*) AS orders, CAST(SUM(TotalDue) AS DECIMAL(29,4)) AS revenue
 FROM (SELECT TerritoryID, {_MONTH} AS month, TotalDue FROM order_header)
 GROUP BY CUBE (TerritoryID, month)
+HAVING COUNT(*) > 0
 """
 
 SALESPERSON_MONTHLY_RANK_SQL = f"""

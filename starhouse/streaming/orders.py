@@ -74,6 +74,10 @@ def start_daily_revenue(
 
 
 FACT_STREAM_COLUMNS = ("SalesOrderID", "ProductKey", "CustomerKey", "LineTotal", "TotalDue")
+FACT_STREAM_SCHEMA = (
+    "SalesOrderID bigint, ProductKey bigint, CustomerKey bigint, "
+    "LineTotal decimal(19,4), TotalDue decimal(19,4), batch_id bigint"
+)
 
 
 def fact_lines(
@@ -125,6 +129,10 @@ def start_fact_append(
             .parquet(output_path)
         )
 
+    spark = lines.sparkSession
+    spark.createDataFrame([], FACT_STREAM_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(
+        output_path
+    )
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -132,4 +140,4 @@ def start_fact_append(
 
 def read_fact_append(spark: SparkSession, output_path: str) -> DataFrame:
     """The appended fact rows, without the batch partition column."""
-    return spark.read.parquet(output_path).drop("batch_id")
+    return spark.read.schema(FACT_STREAM_SCHEMA).parquet(output_path).drop("batch_id")
