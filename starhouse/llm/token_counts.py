@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.tokens import Encoder, blank_led_words, read_vocabulary
+from starhouse.llm.tokens import blank_led_words, read_vocabulary, worker_encoder
 
 _CACHE = "text_digest binary, vocabulary string, n_tokens long"
 
@@ -45,7 +45,7 @@ def count_tokens(docs: DataFrame, cache: str, vocabulary: str) -> DataFrame:
     digest = F.unhex(F.sha2(text, 256)).alias("text_digest")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(content, blank_led_words)
+        encoder = worker_encoder(content, version, blank_led_words)
         for batch in batches:
             counts = np.fromiter((encoder.count(x.as_py()) for x in batch.column(1)), np.int64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts)], ["text_digest", "n_tokens"])

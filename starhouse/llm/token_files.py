@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm import rans
-from starhouse.llm.tokens import Encoder, read_vocabulary, words
+from starhouse.llm.tokens import read_vocabulary, words, worker_encoder
 
 SEGMENT_IDS = 1 << 21
 _SEGMENT = "shard int, segment int, doc_ids array<long>, lengths array<long>, n_tokens long, payload binary"
@@ -29,10 +29,10 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
     ``end_id`` follows each document; a null text is empty and so has only
     that id. A null doc_id sorts first; rows that repeat one are kept.
     """
-    content, _ = read_vocabulary(vocabulary)
+    content, version = read_vocabulary(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(content, words)
+        encoder = worker_encoder(content, version, words)
         doc_ids, parts, held, segment = [], [], 0, 0
         shard = 0
         for batch in batches:

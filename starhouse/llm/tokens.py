@@ -1,7 +1,7 @@
 """Token ids of texts from a vocabulary file of the ``tokenizers`` library.
 
-A text is cut into pieces at places no token can span, and each distinct piece
-is encoded once per task. The ids are those of encoding the whole text.
+A text is cut into pieces at places no token can span, and a Python worker
+encodes each distinct piece once. The ids are those of encoding the whole text.
 """
 
 from __future__ import annotations
@@ -9,14 +9,17 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import sys
+from types import SimpleNamespace
 
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_PIECES = 600_000
+MAX_PIECES = 800_000
 
 # A piece of a byte-level vocabulary starts with the blanks before a word.
 _BLANK_LED = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+_STOP = re.compile(rb"(?<=[a-z])[.,]")
 # White space beyond those four, by any of the definitions in use.
 _OTHER_SPACE = re.compile(
     r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]"
@@ -35,9 +38,15 @@ def read_vocabulary(path: str) -> tuple[str, str]:
     return content, hashlib.sha256(content.encode()).hexdigest()
 
 
-def words(text: str) -> list[str]:
-    """Pieces for a vocabulary that drops white space."""
-    return [word.decode() for word in text.encode().split()]
+def words(text: str) -> list[bytes]:
+    """Pieces for a vocabulary that drops white space and case and keeps
+    letters apart from punctuation. Lower case and a cut before full stops and
+    commas leave fewer distinct pieces; a text that may name a special token
+    is only cut at blanks."""
+    data = text.encode()
+    if b"<|" not in data:
+        data = _STOP.sub(rb" \g<0>", data.lower())
+    return data.split()
 
 
 def blank_led_words(text: str) -> list[str]:
@@ -50,9 +59,9 @@ class _Numbers(dict):
     """Numbers pieces in order of appearance and notes the new ones."""
 
     def __init__(self) -> None:
-        self.new: list[str] = []
+        self.new: list[str | bytes] = []
 
-    def __missing__(self, piece: str) -> int:
+    def __missing__(self, piece: str | bytes) -> int:
         self[piece] = number = len(self)
         self.new.append(piece)
         return number
@@ -63,6 +72,7 @@ class Encoder:
     a time, so memory is bounded for any corpus."""
 
     def __init__(self, vocabulary: str, cut) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -79,7 +89,8 @@ class Encoder:
     def _learn(self) -> None:
         new, self.numbers.new = self.numbers.new, []
         for at in range(0, len(new), 10_000):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new[at : at + 10_000], add_special_tokens=False)]
+            part = [piece if isinstance(piece, str) else piece.decode() for piece in new[at : at + 10_000]]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             total = int(lengths.sum())
             self.lengths = _room(self.lengths, self.known + len(found))
@@ -116,6 +127,15 @@ class Encoder:
         return self.ids[np.repeat(self.starts[numbers] - ends + lengths, lengths) + np.arange(total)]
 
 
+def worker_encoder(vocabulary: str, version: str, cut) -> Encoder:
+    """The encoder of this Python worker, kept from one task to the next."""
+    kept = sys.modules.setdefault("starhouse_worker_encoders", SimpleNamespace(by_version={}))
+    if version not in kept.by_version:
+        kept.by_version.clear()
+        kept.by_version[version] = Encoder(vocabulary, cut)
+    return kept.by_version[version]
+
+
 def _room(values: np.ndarray, needed: int) -> np.ndarray:
     if needed <= len(values):
         return values
