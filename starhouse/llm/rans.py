@@ -15,7 +15,7 @@ import zlib
 import numpy as np
 
 MAGIC = b"TOKRANS1"
-LANES = 32
+LANES = 64
 BLOCK_IDS = 1 << 16
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)

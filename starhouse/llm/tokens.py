@@ -15,7 +15,7 @@ from types import SimpleNamespace
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_PIECES = 800_000
+MAX_PIECES = 500_000
 
 # A piece of a byte-level vocabulary starts with the blanks before a word.
 _BLANK_LED = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
@@ -68,8 +68,8 @@ class _Numbers(dict):
 
 
 class Encoder:
-    """Encodes texts piece by piece. At most ``MAX_PIECES`` pieces are kept at
-    a time, so memory is bounded for any corpus."""
+    """Encodes texts piece by piece. The first ``MAX_PIECES`` pieces are kept,
+    which hold nearly all frequent ones; later ones last for one text."""
 
     def __init__(self, vocabulary: str, cut) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -77,14 +77,12 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cut = cut
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers = _Numbers()
         self.lengths = np.zeros(1024, np.int64)
         self.starts = np.zeros(1024, np.int64)
         self.ids = np.zeros(4096, np.uint32)
         self.known = self.used = 0
+        self.passing: tuple[list[str | bytes], int, int] = [], 0, 0
 
     def _learn(self) -> None:
         new, self.numbers.new = self.numbers.new, []
@@ -105,11 +103,16 @@ class Encoder:
             self.used += total
 
     def _pieces(self, text: str) -> np.ndarray:
-        if len(self.numbers) > MAX_PIECES:
-            self._forget()
+        passing, known, used = self.passing
+        if passing:
+            for piece in passing:
+                del self.numbers[piece]
+            self.known, self.used, self.passing = known, used, ([], 0, 0)
         pieces = self.cut(text)
         numbers = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
         if self.numbers.new:
+            if self.known > MAX_PIECES:
+                self.passing = self.numbers.new, self.known, self.used
             self._learn()
         return numbers
 
