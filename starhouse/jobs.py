@@ -30,7 +30,7 @@ from starhouse.sources.text import read_text_table, write_text_table
 from starhouse.sources.warehouse import Warehouse, counts_frame
 from starhouse.streaming.orders import (
     read_fact_append,
-    read_landing,
+    read_table_stream,
     start_daily_revenue,
     start_fact_append,
 )
@@ -455,6 +455,17 @@ def shipping_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.shipping_lead_time(load_sources(spark, source_dir)["order_header"])
 
 
+def customer_payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per month by online flag and presence of a purchase order."""
+    return analytics.customer_payment_mix(load_sources(spark, source_dir)["order_header"])
+
+
+def employee_department_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days each employee spent in each department."""
+    src = load_sources(spark, source_dir)
+    return analytics.employee_department_tenure(src["department_history"], src["order_header"])
+
+
 def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders shipped late or still open past their due date."""
     return analytics.late_shipments(load_sources(spark, source_dir)["order_header"])
@@ -476,7 +487,7 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     totals table it maintains.
     """
     folder = run_folder(spark, "daily-revenue")
-    headers = read_landing(spark, source_dir, ORDER_HEADER, "order_header*.parquet", files_per_batch=1)
+    headers = read_table_stream(spark, source_dir, "order_header", ORDER_HEADER)
     start_daily_revenue(headers, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/table")
 
@@ -486,9 +497,9 @@ def streaming_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     checked against products and customers, appended to a fact table."""
     src = load_sources(spark, source_dir)
     folder = run_folder(spark, "fact-append")
-    lines = read_landing(spark, source_dir, ORDER_DETAIL, "order_detail*.parquet", files_per_batch=1)
+    lines = read_table_stream(spark, source_dir, "order_detail", ORDER_DETAIL)
     start_fact_append(
-        lines, src["order_header"], src["product"], src["sales_customer"],
+        lines, lambda: load_sources(spark, source_dir)["order_header"], src["product"], src["sales_customer"],
         f"{folder}/table", f"{folder}/checkpoint",
     ).awaitTermination()
     return read_fact_append(spark, f"{folder}/table")

@@ -27,10 +27,12 @@ def monthly_revenue(order_header: DataFrame) -> DataFrame:
         "first",
         F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
-    return calendar.join(monthly, ["TerritoryID", "month"], "left").select(
-        "TerritoryID",
-        "month",
-        F.months_between("month", "first").cast("int").alias("t"),
+    # Orders without a territory are a territory of their own, so null equals null.
+    same = F.col("c.TerritoryID").eqNullSafe(F.col("m.TerritoryID")) & (F.col("c.month") == F.col("m.month"))
+    return calendar.alias("c").join(monthly.alias("m"), same, "left").select(
+        "c.TerritoryID",
+        "c.month",
+        F.months_between("c.month", "first").cast("int").alias("t"),
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
     )
 

@@ -233,11 +233,11 @@ def order_line_share(order_detail: DataFrame) -> DataFrame:
     """Each line's share of its order's line total (repeated lines included).
 
     The order totals are aggregated and joined back on the order key rather
-    than computed with a window, so a very large order is split across tasks
-    by the skew handling of the join instead of landing in one task.
+    than computed with a window. They are stored first: Spark splits a very
+    large order over tasks only if both sides of the join are plain shuffles.
     """
-    totals = order_detail.groupBy("SalesOrderID").agg(
-        F.sum("LineTotal").alias("order_lines_total")
+    totals = checkpointed(
+        order_detail.groupBy("SalesOrderID").agg(F.sum("LineTotal").alias("order_lines_total"))
     )
     share = F.when(
         F.col("order_lines_total") != 0,
@@ -248,6 +248,37 @@ def order_line_share(order_detail: DataFrame) -> DataFrame:
     )
 
 
+def customer_payment_mix(order_header: DataFrame) -> DataFrame:
+    """Orders and revenue per month of order, online flag and presence of a
+    purchase order number; an empty number counts as present."""
+    return order_header.groupBy(
+        month_start("OrderDate").alias("month"),
+        "OnlineOrderFlag",
+        F.col("PurchaseOrderNumber").isNotNull().alias("has_purchase_order"),
+    ).agg(F.count(F.lit(1)).alias("orders"), F.sum("TotalDue").cast("decimal(29,4)").alias("revenue"))
+
+
+def employee_department_tenure(department_history: DataFrame, order_header: DataFrame) -> DataFrame:
+    """Days each employee was assigned to each department, first and last day
+    included. An open assignment runs to the latest order date of the data.
+    Assignments are taken by start date and add only the days after all
+    earlier ones, so overlaps count once."""
+    today = order_header.agg(F.max(F.to_date("OrderDate"))).scalar()
+    dated = department_history.withColumn("last_day", F.coalesce(F.col("EndDate"), today))
+    valid = dated.withColumn("last_day", F.when(F.col("last_day") >= F.col("StartDate"), F.col("last_day")))
+    earlier = (
+        Window.partitionBy("BusinessEntityID", "DepartmentID")
+        .orderBy("StartDate", "last_day")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    first_new = F.greatest("StartDate", F.date_add(F.max("last_day").over(earlier), 1))
+    days = F.greatest(F.lit(0), F.coalesce(F.date_diff("last_day", first_new) + 1, F.lit(0)))
+    return valid.withColumn("_days", days).groupBy("BusinessEntityID", "DepartmentID").agg(
+        F.max_by("DepartmentName", F.struct("StartDate", "ShiftID")).alias("DepartmentName"),
+        F.sum("_days").cast("bigint").alias("days"),
+    )
+
+
 def late_order_revisions(order_header: DataFrame, gap_days: int = 7) -> DataFrame:
     """Orders dated more than ``gap_days`` before the order with the next lower
     SalesOrderID: orders entered late with a back-dated OrderDate.

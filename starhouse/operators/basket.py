@@ -1,6 +1,7 @@
 """Market basket analysis: frequent product sets and pair affinity.
 
-Both use Spark ML's FP-growth. It counts item sets through conditional
+Pairs are counted directly, after dropping products that are in too few orders
+to form one. Sets of any size use Spark ML's FP-growth. It counts item sets through conditional
 transactions partitioned by item, so it never lists every pair (or larger
 set) inside an order, and an order with very many products costs one
 conditional transaction per item partition rather than a quadratic number of
@@ -65,13 +66,25 @@ def product_pair_affinity(order_detail: DataFrame, product: DataFrame, min_order
 
     Only lines of known products count.
     """
-    known = order_detail.join(product.select("ProductID"), "ProductID", "left_semi")
-    sets = frequent_sets(checkpointed(baskets(known)), min_orders)
-    singles = sets.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("product_a"), F.col("orders").alias("_a_orders")
+    bought = (
+        order_detail.join(product.select("ProductID"), "ProductID", "left_semi")
+        .select("SalesOrderID", "ProductID")
+        .distinct()
     )
-    pairs = sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), "orders"
+    singles = checkpointed(
+        bought.groupBy(F.col("ProductID").alias("product_a"))
+        .agg(F.count(F.lit(1)).alias("_a_orders"))
+        .where(F.col("_a_orders") >= min_orders)
+    )
+    # A pair is in no more orders than either product, so the rest cannot count.
+    frequent = bought.join(singles.select(F.col("product_a").alias("ProductID")), "ProductID", "left_semi")
+    pairs = (
+        baskets(frequent)
+        .select("items", F.posexplode("items").alias("_at", "product_a"))
+        .select("product_a", F.explode(F.expr("slice(items, _at + 2, size(items))")).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .where(F.col("orders") >= min_orders)
     )
     return pairs.join(singles, "product_a").select(
         "product_a",

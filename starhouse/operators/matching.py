@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.session import checkpointed
+
 NAME_COLLATION = "UNICODE_CI_AI"
 
 
@@ -48,7 +50,8 @@ def person_duplicates(person: DataFrame, entity_address: DataFrame, address: Dat
         )
         .where(F.col("cluster_size") >= 2)
     )
-    members = people.join(clusters, keys)
+    # Stored first, so that the join can split a very common name over tasks.
+    members = people.join(checkpointed(clusters), keys)
     postal = (
         entity_address.select("BusinessEntityID", "AddressID")
         .join(address.select("AddressID", "PostalCode"), "AddressID")

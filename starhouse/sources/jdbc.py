@@ -1,7 +1,8 @@
 """Extraction of the source tables from the operational database over JDBC.
 
-Each table is read through a ``select *`` derived table, so Catalyst can still
-push column pruning and filters into the database query. Large tables are read
+Each table is read through a derived table, so Catalyst can still push column
+pruning and filters into the database query. Three sources hold columns of
+several database tables and are joined there. Large tables are read
 in parallel: the key range between its minimum and maximum is split into
 ``partitions`` strides, one query and one task per stride. The connection URL
 and credentials come from the caller; none is stored here.
@@ -38,6 +39,27 @@ DATABASE_TABLES: dict[str, str] = {
 }
 
 
+# Sources joined in the database: the tables (the main one is ``t``) and the columns taken from the others.
+JOINED_SOURCES: dict[str, tuple[str, dict[str, str]]] = {
+    "department_history": (
+        "[HumanResources].[EmployeeDepartmentHistory] AS t"
+        " JOIN [HumanResources].[Department] AS d ON d.[DepartmentID] = t.[DepartmentID]",
+        {"DepartmentName": "d.[Name]", "GroupName": "d.[GroupName]"},
+    ),
+    "product": (
+        "[Production].[Product] AS t"
+        " LEFT JOIN [Production].[ProductSubcategory] AS s ON s.[ProductSubcategoryID] = t.[ProductSubcategoryID]",
+        {"SubcategoryName": "s.[Name]", "ProductCategoryID": "s.[ProductCategoryID]"},
+    ),
+    "product_description": (
+        "[Production].[ProductDescription] AS t"
+        " JOIN [Production].[ProductModelProductDescriptionCulture] AS l"
+        " ON l.[ProductDescriptionID] = t.[ProductDescriptionID]",
+        {"ProductModelID": "l.[ProductModelID]", "CultureID": "l.[CultureID]"},
+    ),
+}
+
+
 @dataclass(frozen=True)
 class JdbcSource:
     """Connection settings of the operational database."""
@@ -53,6 +75,17 @@ def derived_table(table: str) -> str:
     return f"(SELECT * FROM {table}) AS src"
 
 
+def source_query(name: str) -> str:
+    """The derived table that supplies every declared column of a source."""
+    if name not in JOINED_SOURCES:
+        return derived_table(DATABASE_TABLES[name])
+    tables, joined = JOINED_SOURCES[name]
+    columns = ", ".join(
+        f"{joined.get(column, f't.[{column}]')} AS [{column}]" for column in SOURCE_SCHEMAS[name].names
+    )
+    return f"(SELECT {columns} FROM {tables}) AS src"
+
+
 def range_options(key: str, lower: int, upper: int, partitions: int) -> dict[str, str]:
     """Options for a parallel read split on the integer column ``key``.
 
@@ -108,7 +141,7 @@ def key_bounds(spark: SparkSession, source: JdbcSource, table: str, key: str) ->
 def read_jdbc_table(spark: SparkSession, source: JdbcSource, name: str) -> DataFrame:
     """Read one source table, in parallel ranges of its key when it has one."""
     table = DATABASE_TABLES[name]
-    reader = _reader(spark, source, derived_table(table)).option(
+    reader = _reader(spark, source, source_query(name)).option(
         "customSchema", custom_schema(name)
     )
     key = SOURCE_RANGE_KEYS.get(name)

@@ -67,11 +67,14 @@ class Warehouse:
         ``files`` it hash-distributes them into exactly that many files;
         without, it rebalances them, which lets adaptive execution split a
         key holding a large share of the rows over several files instead of
-        writing it from one task. ``partition_by`` writes one folder per value.
+        writing it from one task. ``partition_by`` writes one folder per value;
+        rows are rebalanced on it too, so a folder gets few, full files.
         """
         self.create_layer(layer)
         if cluster_by:
             df = df.repartition(files, *cluster_by) if files else df.hint("rebalance", *cluster_by)
+        elif partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite").format(fmt).option("path", self.path(layer, table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)

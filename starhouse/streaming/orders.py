@@ -14,20 +14,22 @@ micro-batch, so rows are neither lost nor counted twice.
   the order headers and checks products and customers. The header table is
   read for the batch's range of order ids only, so Parquet row-group
   statistics skip the rest of a large header table instead of scanning it
-  for every batch. Each batch writes its own ``batch_id`` partition of the
+  for every batch. Lines whose header has not arrived wait in a table of their
+  own and are tried again with every later batch. Each batch writes its own ``batch_id`` partition of the
   output with dynamic partition overwrite: a batch replayed after a failure
   replaces its earlier attempt and is never appended twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-
 def read_landing(
     spark: SparkSession,
     folder: str,
@@ -47,6 +49,19 @@ def read_landing(
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, source_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A stream of the table ``name`` of an extract, all that is there per batch.
+
+    A table is one Parquet file or a folder of them. A stream reads folders
+    only, so a single file is picked out of the extract's folder by its name.
+    """
+    file = f"{name}.parquet"
+    stored = spark.read.schema(schema).parquet(f"{source_dir}/{file}").inputFiles()
+    if any(path.endswith(f"/{file}") for path in stored):
+        return read_landing(spark, source_dir, schema, file)
+    return read_landing(spark, f"{source_dir}/{file}", schema)
+
+
 def daily_revenue(headers: DataFrame) -> DataFrame:
     """Order count and revenue per calendar day of OrderDate."""
     return headers.groupBy(F.to_date("OrderDate").alias("order_day")).agg(
@@ -78,6 +93,7 @@ FACT_STREAM_SCHEMA = (
     "SalesOrderID bigint, ProductKey bigint, CustomerKey bigint, "
     "LineTotal decimal(19,4), TotalDue decimal(19,4), batch_id bigint"
 )
+WAITING_SCHEMA = "SalesOrderID bigint, ProductID bigint, LineTotal decimal(19,4), batch_id bigint"
 
 
 def fact_lines(
@@ -104,7 +120,7 @@ def fact_lines(
 
 def start_fact_append(
     lines: DataFrame,
-    order_header: DataFrame,
+    order_header: DataFrame | Callable[[], DataFrame],
     product: DataFrame,
     customer: DataFrame,
     output_path: str,
@@ -112,27 +128,39 @@ def start_fact_append(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append the fact rows of the order lines arriving in ``lines`` to
-    ``output_path``, one ``batch_id`` partition per micro-batch."""
+    ``output_path``, one ``batch_id`` partition per micro-batch.
+
+    Give ``order_header`` as a function where headers go on arriving: a
+    DataFrame keeps the list of files it was made with, while the function is
+    called for every batch. Lines without a header wait in
+    ``output_path``-waiting: each batch takes over those that the batch before
+    it left, so replaying a batch reads the same lines again.
+    """
+    spark = lines.sparkSession
+    waiting_path = f"{output_path.rstrip('/')}-waiting"
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        bounds = batch.agg(F.min("SalesOrderID"), F.max("SalesOrderID")).first()
-        if bounds is None or bounds[0] is None:
-            return
-        headers = order_header.where(F.col("SalesOrderID").between(bounds[0], bounds[1]))
-        rows = fact_lines(batch, headers, product, customer).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        )
+    def replace_partition(rows: DataFrame, batch_id: int, path: str) -> None:
         (
-            rows.write.mode("overwrite")
+            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(output_path)
+            .parquet(path)
         )
 
-    spark = lines.sparkSession
-    spark.createDataFrame([], FACT_STREAM_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(
-        output_path
-    )
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        waiting = spark.read.schema(WAITING_SCHEMA).parquet(waiting_path).where(F.col("batch_id") == batch_id - 1)
+        arrived = batch.select("SalesOrderID", "ProductID", "LineTotal").unionByName(waiting.drop("batch_id"))
+        bounds = arrived.agg(F.min("SalesOrderID"), F.max("SalesOrderID")).first()
+        if bounds[0] is None:
+            return
+        known = order_header() if callable(order_header) else order_header
+        headers = known.where(F.col("SalesOrderID").between(bounds[0], bounds[1]))
+        replace_partition(fact_lines(arrived, headers, product, customer), batch_id, output_path)
+        replace_partition(arrived.join(headers, "SalesOrderID", "left_anti"), batch_id, waiting_path)
+
+    for schema, path in ((FACT_STREAM_SCHEMA, output_path), (WAITING_SCHEMA, waiting_path)):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starhouse import jobs
+from starhouse.operators.basket import product_pair_affinity
 from starhouse.operators.analytics_sql import PRODUCT_PAIR_AFFINITY_SQL
 from starhouse.operators.matching import person_duplicates
 from tests.compare import assert_same_rows
@@ -52,6 +53,13 @@ def test_frequent_product_sets_are_exact(spark, folder):
     assert all(list(r["items"]) == sorted(r["items"]) for r in jobs.frequent_product_sets(spark, source).collect())
 
 
+def test_pairs_of_large_equal_orders(spark):
+    lines = spark.range(20 * 60).selectExpr("id % 20 AS SalesOrderID", "id div 20 AS ProductID")
+    pairs = product_pair_affinity(lines, lines.select("ProductID").distinct()).collect()
+    assert len(pairs) == 60 * 59 // 2
+    assert all(p.product_a < p.product_b and p.orders == 20 and p.confidence_ab == 1 for p in pairs)
+
+
 def test_pair_affinity_matches_pair_count(spark, odd_dir):
     assert_same_rows(jobs.product_pair_affinity(spark, odd_dir), PRODUCT_PAIR_AFFINITY_SQL, odd_dir)
 

@@ -51,6 +51,19 @@ def test_forecast_matches_least_squares_fit(spark, small_dir):
         assert abs(r.intercept - intercept) <= 1e-6 * max(1.0, abs(intercept))
 
 
+def test_history_holds_all_revenue_of_orders_without_territory(spark, small_dir):
+    header = load_sources(spark, small_dir)["order_header"]
+    expected = defaultdict(float)
+    for r in header.select("TerritoryID", "TotalDue").collect():
+        expected[r.TerritoryID] += float(r.TotalDue)
+    got = defaultdict(float)
+    for r in monthly_revenue(header).collect():
+        got[r.TerritoryID] += r.revenue
+    assert expected[None] > 0
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - v) < 1 for k, v in expected.items())
+
+
 def test_recommendations_are_ranked_and_flag_past_purchases(spark, small_dir):
     recs = jobs.product_recommendations(spark, small_dir).collect()
     by_customer = defaultdict(list)

@@ -10,7 +10,8 @@ from starhouse.plans.layers import ALL_SALES
 from starhouse.plans.refresh import refresh
 from starhouse.session import run_folder
 from starhouse.sources import load_sources
-from starhouse.sources.jdbc import custom_schema, derived_table, range_options
+from starhouse.schemas import SOURCE_SCHEMAS
+from starhouse.sources.jdbc import JOINED_SOURCES, custom_schema, derived_table, range_options, source_query
 from starhouse.sources.warehouse import Warehouse
 
 
@@ -40,6 +41,37 @@ def test_year_partitions_prune_folders(spark, tiny_dir):
     assert back.count() == fact.count()
 
 
+def test_joined_sources_supply_every_declared_column():
+    """The queries run in DuckDB over empty tables with the database's columns."""
+    import duckdb
+
+    con = duckdb.connect()
+    columns = {
+        "HumanResources.EmployeeDepartmentHistory": "BusinessEntityID, DepartmentID, ShiftID, StartDate, EndDate, ModifiedDate",
+        "HumanResources.Department": "DepartmentID, Name, GroupName, ModifiedDate",
+        "Production.Product": ", ".join(
+            c for c in SOURCE_SCHEMAS["product"].names if c not in ("SubcategoryName", "ProductCategoryID")
+        ),
+        "Production.ProductSubcategory": "ProductSubcategoryID, ProductCategoryID, Name, ModifiedDate",
+        "Production.ProductDescription": "ProductDescriptionID, Description, ModifiedDate",
+        "Production.ProductModelProductDescriptionCulture": "ProductModelID, ProductDescriptionID, CultureID, ModifiedDate",
+    }
+    for schema in ("HumanResources", "Production"):
+        con.execute(f"CREATE SCHEMA {schema}")
+    for table, names in columns.items():
+        con.execute(f"CREATE TABLE {table} ({', '.join(f'{n.strip()} INT' for n in names.split(','))})")
+    for name in JOINED_SOURCES:
+        query = source_query(name).replace("[", '"').replace("]", '"')
+        assert [d[0] for d in con.execute(f"SELECT * FROM {query}").description] == SOURCE_SCHEMAS[name].names
+
+
+def test_partitioned_table_has_few_files_per_folder(spark, scratch):
+    rows = spark.range(0, 4000, numPartitions=40).selectExpr("id", "id % 5 AS year")
+    warehouse = Warehouse(spark, scratch, prefix="files_test_")
+    warehouse.write(rows, "gold", "by_year", partition_by=["year"])
+    assert len(warehouse.read("gold", "by_year").inputFiles()) <= 10
+
+
 def test_jdbc_read_options():
     assert derived_table("[Sales].[Customer]") == "(SELECT * FROM [Sales].[Customer]) AS src"
     assert range_options("SalesOrderID", 43659, 75123, 16) == {

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from starhouse import jobs
 from starhouse.operators.star import fact_sales
 from starhouse.plans.incremental import IncrementalFact
 from starhouse.schemas import ORDER_DETAIL, ORDER_HEADER
@@ -86,3 +87,32 @@ def test_incremental_merge_equals_rebuild_and_is_idempotent(spark, odd_dir, scra
     assert fact.state() == version
     rebuilt = fact_sales(src["order_header"], src["order_detail"], src["product"], src["sales_customer"])
     assert Counter(map(tuple, fact.current().collect())) == Counter(map(tuple, rebuilt.collect()))
+
+
+def test_jobs_stream_tables_stored_as_folders(spark, small_dir, scratch):
+    for name, table in load_sources(spark, small_dir).items():
+        table.repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for job in (jobs.streaming_fact_append, jobs.streaming_daily_revenue):
+        got, expected = (Counter(map(tuple, job(spark, folder).collect())) for folder in (scratch, small_dir))
+        assert got == expected and got
+    fact = jobs.fact_sales(spark, small_dir).count()
+    assert jobs.streaming_fact_append(spark, scratch).count() == fact
+
+
+def test_lines_wait_for_a_header_that_arrives_later(spark, small_dir, scratch):
+    src = load_sources(spark, small_dir)
+    headers, landing, out = (os.path.join(scratch, x) for x in ("headers", "landing", "out"))
+    middle = src["order_detail"].approxQuantile("SalesOrderID", [0.5], 0.01)[0]
+    early = F.col("SalesOrderID") < middle
+    read_headers = lambda: spark.read.schema(ORDER_HEADER).parquet(headers)
+    # All lines but one part come first, with only the early headers there.
+    for lines, known in ((F.col("SalesOrderDetailID") % 10 != 0, early), (F.col("SalesOrderDetailID") % 10 == 0, ~early)):
+        src["order_header"].where(known).write.mode("append").parquet(headers)
+        src["order_detail"].where(lines).write.mode("append").parquet(landing)
+        start_fact_append(
+            read_landing(spark, landing, ORDER_DETAIL), read_headers, src["product"], src["sales_customer"],
+            out, os.path.join(scratch, "cp"),
+        ).awaitTermination()
+    got = Counter(map(tuple, read_fact_append(spark, out).select("SalesOrderID", "ProductKey", "LineTotal").collect()))
+    full = fact_sales(src["order_header"], src["order_detail"], src["product"], src["sales_customer"])
+    assert got == Counter(map(tuple, full.select("SalesOrderID", "ProductKey", "LineTotal").collect()))
