@@ -25,14 +25,15 @@ _SEGMENT = "shard int, segment int, doc_ids array<long>, lengths array<long>, n_
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
     """Encode every whole text and write the ids to ``path``.
 
-    ``vocabulary`` is a file of the tokenizers library that drops white space.
+    ``vocabulary`` is a byte-level file of the tokenizers library that drops
+    white space and case and keeps letters apart from all else.
     ``end_id`` follows each document; a null text is empty and so has only
     that id. A null doc_id sorts first; rows that repeat one are kept.
     """
     content, version = read_vocabulary(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(content, version, words)
+        encoder = worker_encoder(content, version, words, letters_apart=True)
         doc_ids, parts, held, segment = [], [], 0, 0
         shard = 0
         for batch in batches:

@@ -11,9 +11,10 @@ import os
 import re
 import sys
 from types import SimpleNamespace
+from unicodedata import is_normalized
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 MAX_PIECES = 500_000
 
@@ -69,9 +70,15 @@ class _Numbers(dict):
 
 class Encoder:
     """Encodes texts piece by piece. The first ``MAX_PIECES`` pieces are kept,
-    which hold nearly all frequent ones; later ones last for one text."""
+    which hold nearly all frequent ones; later ones last for one text.
 
-    def __init__(self, vocabulary: str, cut) -> None:
+    ``letters_apart`` says that the vocabulary is byte-level, composes and
+    lower-cases its input, and keeps letters apart from all else. A word of
+    lower-case letters is then one unit that needs no preparation and goes
+    straight to the vocabulary's merges."""
+
+    def __init__(self, vocabulary: str, cut, letters_apart: bool = False) -> None:
+        self.letters_apart = letters_apart
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
@@ -88,7 +95,7 @@ class Encoder:
         new, self.numbers.new = self.numbers.new, []
         for at in range(0, len(new), 10_000):
             part = [piece if isinstance(piece, str) else piece.decode() for piece in new[at : at + 10_000]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            found = self._encoded(part)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             total = int(lengths.sum())
             self.lengths = _room(self.lengths, self.known + len(found))
@@ -102,6 +109,17 @@ class Encoder:
             self.known += len(found)
             self.used += total
 
+    def _encoded(self, pieces: list[str]) -> list[list[int]]:
+        plain = [
+            self.letters_apart and piece.isalpha() and piece == piece.lower() and is_normalized("NFC", piece)
+            for piece in pieces
+        ]
+        rest = [piece for piece, is_plain in zip(pieces, plain) if not is_plain]
+        whole = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        units = iter(_byte_units([piece for piece, is_plain in zip(pieces, plain) if is_plain]))
+        merge = self.tokenizer.model.tokenize
+        return [[token.id for token in merge(next(units))] if is_plain else next(whole).ids for is_plain in plain]
+
     def _pieces(self, text: str) -> np.ndarray:
         passing, known, used = self.passing
         if passing:
@@ -130,12 +148,21 @@ class Encoder:
         return self.ids[np.repeat(self.starts[numbers] - ends + lengths, lengths) + np.arange(total)]
 
 
-def worker_encoder(vocabulary: str, version: str, cut) -> Encoder:
+def _byte_units(words: list[str]) -> list[str]:
+    """Words in the characters that stand for bytes in a byte-level vocabulary."""
+    if not words:
+        return []
+    level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    space = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
+    return level.pre_tokenize_str(" ".join(words))[0][0].split(space)
+
+
+def worker_encoder(vocabulary: str, version: str, cut, letters_apart: bool = False) -> Encoder:
     """The encoder of this Python worker, kept from one task to the next."""
     kept = sys.modules.setdefault("starhouse_worker_encoders", SimpleNamespace(by_version={}))
     if version not in kept.by_version:
         kept.by_version.clear()
-        kept.by_version[version] = Encoder(vocabulary, cut)
+        kept.by_version[version] = Encoder(vocabulary, cut, letters_apart)
     return kept.by_version[version]
 
 

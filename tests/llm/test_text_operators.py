@@ -148,10 +148,10 @@ def test_token_counts_use_the_cache(spark, odd_docs):
 def test_pieces_beyond_the_limit_are_dropped(monkeypatch):
     content, _ = tokens.read_vocabulary(tokens.vocabulary_path("word_bpe_49k.json"))
     monkeypatch.setattr(tokens, "MAX_PIECES", 3)
-    encoder, library = tokens.Encoder(content, tokens.words), Tokenizer.from_str(content)
-    for text in ["one two three four", "five six one", "seven one five", "eight", "one eight two"]:
+    encoder, library = tokens.Encoder(content, tokens.words, letters_apart=True), Tokenizer.from_str(content)
+    for text in ["one two three four", "five six one", "seven one five", "eight", "one eight two", "É été ß Σας ǆ ﬁ naïve e\u0301 İ ªº it's l'été"]:
         assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
-    assert len(encoder.numbers) <= 6
+    assert len(encoder.numbers) <= 20
 
 
 def test_language_of_held_out_documents(spark, small_dir):
