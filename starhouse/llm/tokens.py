@@ -20,7 +20,9 @@ MAX_PIECES = 500_000
 
 # A piece of a byte-level vocabulary starts with the blanks before a word.
 _BLANK_LED = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
-_STOP = re.compile(rb"(?<=[a-z])[.,]")
+# The sign comes first in the patterns, so that the search skips from one to the next.
+_FULL_STOP = re.compile(rb"\.(?<=[a-z]\.)")
+_COMMA = re.compile(rb",(?<=[a-z],)")
 # White space beyond those four, by any of the definitions in use.
 _OTHER_SPACE = re.compile(
     r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]"
@@ -46,7 +48,7 @@ def words(text: str) -> list[bytes]:
     is only cut at blanks."""
     data = text.encode()
     if b"<|" not in data:
-        data = _STOP.sub(rb" \g<0>", data.lower())
+        data = _COMMA.sub(b" ,", _FULL_STOP.sub(b" .", data.lower()))
     return data.split()
 
 
@@ -116,9 +118,12 @@ class Encoder:
         ]
         rest = [piece for piece, is_plain in zip(pieces, plain) if not is_plain]
         whole = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
-        units = iter(_byte_units([piece for piece, is_plain in zip(pieces, plain) if is_plain]))
+        units = iter(_byte_units([piece for piece, is_plain in zip(pieces, plain) if is_plain and not piece.isascii()]))
         merge = self.tokenizer.model.tokenize
-        return [[token.id for token in merge(next(units))] if is_plain else next(whole).ids for is_plain in plain]
+        return [
+            [token.id for token in merge(piece if piece.isascii() else next(units))] if is_plain else next(whole).ids
+            for piece, is_plain in zip(pieces, plain)
+        ]
 
     def _pieces(self, text: str) -> np.ndarray:
         passing, known, used = self.passing
@@ -149,7 +154,8 @@ class Encoder:
 
 
 def _byte_units(words: list[str]) -> list[str]:
-    """Words in the characters that stand for bytes in a byte-level vocabulary."""
+    """Words in the characters that stand for bytes in a byte-level vocabulary.
+    ASCII letters stand for themselves."""
     if not words:
         return []
     level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
