@@ -11,6 +11,7 @@ the written row counts.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,11 @@ from starhouse.models.churn import churn_propensity
 from starhouse.models.forecast import linear_forecast
 from starhouse.models.recommend import recommend
 from starhouse.models.segments import customer_segments
-from starhouse.operators import analytics, basket, marts, matching, quality, staging
+from starhouse.operators import analytics, basket, export, gate, marts, matching, quality, staging, surveys
 from starhouse.plans import refresh
 from starhouse.plans.layers import ALL_SALES, REP_SALES, InMemoryStar, Profile
 from starhouse.schemas import ORDER_DETAIL, ORDER_HEADER
-from starhouse.session import checkpointed, run_folder
+from starhouse.session import checkpointed, run_folder, shared_root
 from starhouse.sources import load_sources
 from starhouse.sources.text import read_text_table, write_text_table
 from starhouse.sources.warehouse import Warehouse, counts_frame
@@ -186,7 +187,7 @@ def product_trends_line_amount(spark: SparkSession, source_dir: str) -> DataFram
     """Monthly product sales from each line's own amount."""
     s = _star(spark, source_dir)
     return marts.product_trends(
-        s.gold["factsales"], s.gold["dimproduct"], s.gold["dimdate"], amount="LineTotal"
+        s.gold["factsales"], s.gold["dimproduct"], amount="LineTotal"
     )
 
 
@@ -266,7 +267,7 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.revenue_reconciliation(
         fact,
         marts.customer_lifetime_value(fact),
-        marts.product_trends(fact, s.gold["dimproduct"], s.gold["dimdate"]),
+        marts.product_trends(fact, s.gold["dimproduct"]),
     )
 
 
@@ -301,6 +302,15 @@ def order_detail_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read("bronze", "order_detail_dedup")
 
 
+def source_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows checked and failed per rule on references and order amounts; the
+    failing rows go to a quarantine table with their rule."""
+    src = load_sources(spark, source_dir)
+    warehouse = _new_warehouse(spark, "quality-gate")
+    warehouse.write(gate.failing_rows(src), "quality", "failing_rows")
+    return gate.rule_summary(src, warehouse.read("quality", "failing_rows"))
+
+
 # Loads and refreshes ---------------------------------------------------------------
 
 
@@ -355,6 +365,32 @@ def rep_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh(warehouse, load_sources(spark, source_dir), REP_SALES)
 
 
+def refresh_target(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """Full refresh into the warehouse named ``target``; row counts of what it
+    then holds.
+
+    The target is made if absent. A later run replaces its tables in the same
+    place, and other targets stay as they are. Its tables can be read as
+    ``{target}_gold.profit`` and so on.
+    """
+    if not re.fullmatch(r"[a-z][a-z0-9_]*", target):
+        raise ValueError("a target's name has lower-case letters, digits and underscores")
+    warehouse = Warehouse(spark, f"{shared_root(spark)}/starhouse/targets/{target}", prefix=f"{target}_")
+    refresh.refresh(warehouse, load_sources(spark, source_dir), ALL_SALES)
+    bronze, silver, gold = map(warehouse.row_counts, ("bronze", "silver", "gold"))
+    return bronze.unionByName(silver).unionByName(gold)
+
+
+def pseudonymised_sales_export(spark: SparkSession, source_dir: str, secret: str) -> DataFrame:
+    """The sales lines with tokens in place of customers and orders, written
+    with a customer dimension that has the same tokens and no names."""
+    gold = _star(spark, source_dir).gold
+    warehouse = _new_warehouse(spark, "sales-export")
+    warehouse.write(export.customers(gold["dimcustomer"], secret), "export", "customers")
+    warehouse.write(export.sales_lines(gold["factsales"], secret), "export", "sales_lines")
+    return warehouse.read("export", "sales_lines")
+
+
 def layer_row_counts(spark: SparkSession, source_dir: str, layer: str = "gold") -> DataFrame:
     """Row count of each table of ``layer`` after a full refresh."""
     warehouse = _new_warehouse(spark, "layer-counts")
@@ -471,6 +507,12 @@ def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.late_shipments(load_sources(spark, source_dir)["order_header"])
 
 
+def customer_survey_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's survey answers beside its orders and revenue."""
+    src = load_sources(spark, source_dir)
+    return surveys.customer_survey_profile(src["sales_customer"], src["person"], src["order_header"])
+
+
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts that never placed an order."""
     src = load_sources(spark, source_dir)

@@ -147,3 +147,22 @@ SELECT {_MONTH} AS month, Status, COUNT(*) AS orders, CAST(SUM(TotalDue) AS DECI
        COUNT(ShipDate) AS shipped, CAST(COUNT(ShipDate) AS DOUBLE) / COUNT(*) AS shipped_share
 FROM order_header GROUP BY 1, 2
 """
+
+
+def _answer(element: str, kind: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract(survey, '<{element}>([^<]*)</{element}>', 1), '') AS {kind})"
+
+
+CUSTOMER_SURVEY_PROFILE_SQL = f"""
+WITH surveys AS (
+  SELECT BusinessEntityID, regexp_extract(MIN(Demographics), '^\\s*<survey[\\s>].*?</survey>', 0, 's') AS survey
+  FROM person GROUP BY BusinessEntityID),
+totals AS (SELECT CustomerID, COUNT(*) AS orders, SUM(TotalDue) AS revenue FROM order_header GROUP BY CustomerID)
+SELECT c.CustomerID, {_answer("ytd", "DECIMAL(19,4)")} AS survey_ytd, {_answer("firstPurchase", "DATE")} AS first_purchase,
+       {_answer("income", "INTEGER")} AS income, {_answer("children", "INTEGER")} AS children,
+       {_answer("education", "VARCHAR")} AS education, {_answer("occupation", "VARCHAR")} AS occupation,
+       {_answer("homeOwner", "BOOLEAN")} AS home_owner, {_answer("cars", "INTEGER")} AS cars,
+       COALESCE(orders, 0) AS orders, COALESCE(revenue, 0) AS revenue
+FROM sales_customer c LEFT JOIN surveys s ON c.PersonID = s.BusinessEntityID
+LEFT JOIN totals t ON c.CustomerID = t.CustomerID
+"""

@@ -11,6 +11,10 @@ row per line, and a hot customer, salesperson or product never lands whole in
 one join task. Dimension rows that repeat a key multiply the measures exactly
 as a join of every line would: the multiplicity is counted once per key and
 applied to the pre-aggregated sums.
+
+Each mart is built in two steps: totals per key from the fact, and the mart from
+the totals. Totals of separate sets of orders can be added up, which is how
+stored marts take in new orders.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions import bounded_decimal, profit as profit_expr
+from starhouse.functions import bounded_decimal, date_parts, profit as profit_expr
 
 MONEY_SUM = "decimal(29,4)"
 MEAN_SCALE = "decimal(23,8)"
@@ -38,30 +42,22 @@ def _order_totals(fact: DataFrame, key: str) -> DataFrame:
     return fact.groupBy(key, "SalesOrderID").agg(F.max("TotalDue").alias("OrderTotal"))
 
 
-def customer_lifetime_value(
-    fact: DataFrame, grain: Grain = "line", precision: int = 10, scale: int = 4
-) -> DataFrame:
-    """Revenue, distinct orders and revenue per order (``CLV``) per customer.
-
-    With ``grain="line"`` an order's TotalDue counts once per line, repeated
-    lines included; with ``grain="order"`` once per order. CLV is rounded half
-    up to decimal(precision, scale) and is null when it does not fit.
-    """
+def customer_totals(fact: DataFrame, grain: Grain = "line") -> DataFrame:
+    """Revenue and distinct orders per customer."""
     if grain == "line":
-        per_customer = fact.groupBy("CustomerKey").agg(
+        return fact.groupBy("CustomerKey").agg(
             F.sum("TotalDue").alias("TotalRevenue"),
             F.count_distinct("SalesOrderID").alias("NumberOfOrders"),
         )
-    else:
-        per_customer = (
-            _order_totals(fact, "CustomerKey")
-            .groupBy("CustomerKey")
-            .agg(
-                F.sum("OrderTotal").alias("TotalRevenue"),
-                F.count(F.lit(1)).alias("NumberOfOrders"),
-            )
-        )
-    return per_customer.select(
+    return _order_totals(fact, "CustomerKey").groupBy("CustomerKey").agg(
+        F.sum("OrderTotal").alias("TotalRevenue"),
+        F.count(F.lit(1)).alias("NumberOfOrders"),
+    )
+
+
+def lifetime_value(totals: DataFrame, precision: int = 10, scale: int = 4) -> DataFrame:
+    """The mart of customer values from ``customer_totals``."""
+    return totals.select(
         "CustomerKey",
         "TotalRevenue",
         "NumberOfOrders",
@@ -69,17 +65,25 @@ def customer_lifetime_value(
     )
 
 
-def customer_churn(fact: DataFrame, customers: DataFrame, days: int = 90) -> DataFrame:
-    """Customers with no order in the ``days`` before the latest order date.
+def customer_lifetime_value(
+    fact: DataFrame, grain: Grain = "line", precision: int = 10, scale: int = 4
+) -> DataFrame:
+    """Revenue, distinct orders and revenue per order (``CLV``) per customer.
 
-    The cutoff is the calendar date of the latest OrderDate in the fact minus
-    ``days``, at midnight; an order strictly after it makes a customer recent.
-    The reference date comes from the data, not the clock. Each distinct
-    (CustomerID, CustomerName) of the customer dimension whose account is not
-    recent is reported with its latest order timestamp; accounts missing from
-    the dimension give no row.
+    With ``grain="line"`` an order's TotalDue counts once per line, repeated
+    lines included; with ``grain="order"`` once per order. CLV is rounded half
+    up to decimal(precision, scale) and is null when it does not fit.
     """
-    last = fact.groupBy("CustomerKey").agg(F.max("OrderDate").alias("LastPurchaseDate"))
+    return lifetime_value(customer_totals(fact, grain), precision, scale)
+
+
+def last_orders(fact: DataFrame) -> DataFrame:
+    """Latest order timestamp per customer."""
+    return fact.groupBy("CustomerKey").agg(F.max("OrderDate").alias("LastPurchaseDate"))
+
+
+def lapsed_customers(last: DataFrame, customers: DataFrame, days: int = 90) -> DataFrame:
+    """The churn mart from ``last_orders``."""
     cutoff = last.select(
         F.date_sub(F.to_date(F.max("LastPurchaseDate")), days).cast("timestamp_ntz")
     ).scalar()
@@ -94,82 +98,87 @@ def customer_churn(fact: DataFrame, customers: DataFrame, days: int = 90) -> Dat
     )
 
 
-def employee_sales_performance(
-    fact: DataFrame,
-    employees: DataFrame,
-    grain: Grain = "line",
-    precision: int = 10,
-    scale: int = 4,
-) -> DataFrame:
-    """Total sales, mean sale and distinct orders per salesperson.
+def customer_churn(fact: DataFrame, customers: DataFrame, days: int = 90) -> DataFrame:
+    """Customers with no order in the ``days`` before the latest order date.
 
-    Lines join employees on EmployeeKey = EmployeeID; unknown or missing
-    salespeople drop out, and an employee with k dimension rows counts each of
-    its lines k times. With ``grain="line"`` TotalSales sums TotalDue per line
-    and AvgOrderValue is the per-line mean (rounded half up to 8 places, then
-    to 4); with ``grain="order"`` both use each order's total once and the mean
-    is rounded once. AvgOrderValue is null when it does not fit
-    decimal(precision, scale).
+    The cutoff is the calendar date of the latest OrderDate in the fact minus
+    ``days``, at midnight; an order strictly after it makes a customer recent.
+    The reference date comes from the data, not the clock. Each distinct
+    (CustomerID, CustomerName) of the customer dimension whose account is not
+    recent is reported with its latest order timestamp; accounts missing from
+    the dimension give no row.
     """
+    return lapsed_customers(last_orders(fact), customers, days)
+
+
+def employee_totals(fact: DataFrame, grain: Grain = "line") -> DataFrame:
+    """Sales, their number and distinct orders per salesperson."""
     sold = fact.where(F.col("EmployeeKey").isNotNull())
     if grain == "line":
-        per_employee = sold.groupBy("EmployeeKey").agg(
+        return sold.groupBy("EmployeeKey").agg(
             F.sum("TotalDue").alias("sales"),
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("SalesOrderID").alias("orders"),
         )
-        mean = bounded_decimal(_mean(F.col("sales"), F.col("rows")), precision, scale)
-    else:
-        per_employee = (
-            _order_totals(sold, "EmployeeKey")
-            .groupBy("EmployeeKey")
-            .agg(
-                F.sum("OrderTotal").alias("sales"),
-                F.count(F.lit(1)).alias("rows"),
-            )
-            .withColumn("orders", F.col("rows"))
-        )
-        mean = bounded_decimal(F.col("sales") / F.col("rows"), precision, scale)
+    return _order_totals(sold, "EmployeeKey").groupBy("EmployeeKey").agg(
+        F.sum("OrderTotal").alias("sales"), F.count(F.lit(1)).alias("rows")
+    ).withColumn("orders", F.col("rows"))
+
+
+def employee_performance(
+    totals: DataFrame, employees: DataFrame, grain: Grain = "line", precision: int = 10, scale: int = 4
+) -> DataFrame:
+    """The salesperson mart from ``employee_totals`` of the same grain."""
+    mean = _mean(F.col("sales"), F.col("rows")) if grain == "line" else F.col("sales") / F.col("rows")
     multiplicity = employees.groupBy("EmployeeID", "EmployeeName").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    joined = per_employee.join(
-        multiplicity, per_employee["EmployeeKey"] == multiplicity["EmployeeID"]
-    )
-    return joined.select(
+    return totals.join(multiplicity, totals["EmployeeKey"] == multiplicity["EmployeeID"]).select(
         "EmployeeID",
         "EmployeeName",
         (F.col("sales") * F.col("copies")).cast(MONEY_SUM).alias("TotalSales"),
-        mean.alias("AvgOrderValue"),
+        bounded_decimal(mean, precision, scale).alias("AvgOrderValue"),
         F.col("orders").alias("TotalOrders"),
     )
 
 
-def product_trends(
+def employee_sales_performance(
     fact: DataFrame,
-    products: DataFrame,
-    dates: DataFrame,
-    amount: Literal["TotalDue", "LineTotal"] = "TotalDue",
+    employees: DataFrame,
+    grain: Grain = "line",
+    precision: int = 10,
+    scale: int = 4,
 ) -> DataFrame:
-    """Monthly sales per product, sorted by product, year and month.
+    """Total sales, mean sale and distinct orders per salesperson.
 
-    Lines join the product dimension on ProductKey = ProductID and the date
-    dimension on OrderDate = DateKey. ``amount="TotalDue"`` credits each line
-    with its whole order's total; ``amount="LineTotal"`` with its own amount.
-    Months without sales have no row.
+    Lines join employees on EmployeeKey = EmployeeID; unknown or missing
+    salespeople drop out, and an employee with k dimension rows counts each of
+    its lines k times. With ``grain="line"`` TotalSales sums TotalDue per line
+    and AvgOrderValue is the per-line mean (rounded half up to 8 places, then
+    to 4); with ``grain="order"`` both use each order's total once and the mean
+    is rounded once. AvgOrderValue is null when it does not fit
+    decimal(precision, scale).
     """
-    per_day = fact.groupBy("ProductKey", "OrderDate").agg(F.sum(amount).alias("amount"))
-    calendar = dates.select(F.col("DateKey").alias("OrderDate"), "Year", "Month")
-    per_month = (
-        per_day.join(calendar, "OrderDate")
-        .groupBy("ProductKey", "Year", "Month")
-        .agg(F.sum("amount").alias("amount"))
+    return employee_performance(employee_totals(fact, grain), employees, grain, precision, scale)
+
+
+def product_months(fact: DataFrame, amount: Literal["TotalDue", "LineTotal"] = "TotalDue") -> DataFrame:
+    """Sales per product and calendar month; lines without an order date drop out."""
+    parts = date_parts("OrderDate")
+    return (
+        fact.where(F.col("OrderDate").isNotNull())
+        .groupBy("ProductKey", parts["Year"].alias("Year"), parts["Month"].alias("Month"))
+        .agg(F.sum(amount).alias("amount"))
     )
+
+
+def monthly_trends(months: DataFrame, products: DataFrame) -> DataFrame:
+    """The product mart from ``product_months``."""
     multiplicity = products.groupBy("ProductID", "productName").agg(
         F.count(F.lit(1)).alias("copies")
     )
     return (
-        per_month.join(multiplicity, per_month["ProductKey"] == multiplicity["ProductID"])
+        months.join(multiplicity, months["ProductKey"] == multiplicity["ProductID"])
         .select(
             "ProductID",
             "productName",
@@ -181,6 +190,20 @@ def product_trends(
     )
 
 
+def product_trends(
+    fact: DataFrame, products: DataFrame, amount: Literal["TotalDue", "LineTotal"] = "TotalDue"
+) -> DataFrame:
+    """Monthly sales per product, sorted by product, year and month.
+
+    Lines join the product dimension on ProductKey = ProductID. The date
+    dimension holds every order timestamp, so months are taken from OrderDate
+    itself. ``amount="TotalDue"`` credits each line with its whole order's
+    total; ``amount="LineTotal"`` with its own amount. Months without sales
+    have no row.
+    """
+    return monthly_trends(product_months(fact, amount), products)
+
+
 def product_trends_gap_filled(trends: DataFrame) -> DataFrame:
     """``trends`` plus a zero row for every month without sales between a
     product's first and last month with sales, sorted like ``trends``.

@@ -6,6 +6,8 @@ collapse to one, and case and accents are ignored. Name comparison uses
 Spark's ``UNICODE_CI_AI`` collation, so the folding runs in the JVM. Matching
 is by grouping on that key, never by comparing pairs: each group of two or
 more persons becomes one cluster, named by its smallest BusinessEntityID.
+Persons of one name whose middle initials or suffixes differ are different
+people, and so are in separate clusters.
 Whether a member shares a postal code with another member of its cluster is
 reported as supporting evidence.
 """
@@ -26,13 +28,24 @@ def name_key(c: Column | str) -> Column:
     return F.collate(F.regexp_replace(F.trim(col), r"\s+", " "), NAME_COLLATION)
 
 
+def _nothing() -> Column:
+    return F.collate(F.lit(""), NAME_COLLATION)
+
+
+def _told_apart_by(detail: str, variants: str) -> Column:
+    """A detail of the person where people of that name differ in it, else nothing."""
+    return F.when(F.col(variants) > 1, F.coalesce(detail, _nothing())).otherwise(_nothing()).alias(detail)
+
+
 def person_duplicates(person: DataFrame, entity_address: DataFrame, address: DataFrame) -> DataFrame:
     """Persons in a cluster of two or more likely duplicates.
 
     One row per clustered person: BusinessEntityID, the stored FirstName and
     LastName, cluster_id, cluster_size and shares_postal_code (true when
     another member of the cluster has an address with one of this person's
-    postal codes). Persons without a first or last name are not matched.
+    postal codes). Persons without a first or last name are not matched. Where
+    people of one name have several middle initials (or suffixes), those
+    without any only match each other.
     """
     people = person.where(F.col("FirstName").isNotNull() & F.col("LastName").isNotNull()).select(
         "BusinessEntityID",
@@ -40,8 +53,19 @@ def person_duplicates(person: DataFrame, entity_address: DataFrame, address: Dat
         "LastName",
         name_key("FirstName").alias("first_key"),
         name_key("LastName").alias("last_key"),
+        F.nullif(F.left(name_key("MiddleName"), F.lit(1)), _nothing()).alias("middle"),
+        F.nullif(name_key(F.regexp_replace("Suffix", r"\.", "")), _nothing()).alias("suffix"),
+    )
+    names = (
+        people.groupBy("first_key", "last_key")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("middle").alias("middles"), F.count_distinct("suffix").alias("suffixes"))
+        .where("n > 1")
+    )
+    people = people.join(checkpointed(names), ["first_key", "last_key"]).select(
+        "BusinessEntityID", "FirstName", "LastName", "first_key", "last_key",
+        _told_apart_by("middle", "middles"), _told_apart_by("suffix", "suffixes"),
     )
-    keys = ["first_key", "last_key"]
+    keys = ["first_key", "last_key", "middle", "suffix"]
     clusters = (
         people.groupBy(*keys)
         .agg(

@@ -99,3 +99,34 @@ SELECT * FROM (
   FROM sales_customer c)
 WHERE reason IS NOT NULL
 """
+
+
+_REFERENCES = (
+    ("sales_customer", "PersonID", "person", "BusinessEntityID"),
+    ("entity_address", "BusinessEntityID", "person", "BusinessEntityID"),
+    ("employee", "BusinessEntityID", "person", "BusinessEntityID"),
+    ("entity_address", "AddressID", "postal_address", "AddressID"),
+    ("postal_address", "StateProvinceID", "state_province", "StateProvinceID"),
+    ("department_history", "BusinessEntityID", "employee", "BusinessEntityID"),
+    ("order_header", "SalesPersonID", "employee", "BusinessEntityID"),
+    ("product_cost_history", "ProductID", "product", "ProductID"),
+    ("order_detail", "ProductID", "product", "ProductID"),
+    ("order_header", "CustomerID", "sales_customer", "CustomerID"),
+    ("order_detail", "SalesOrderID", "order_header", "SalesOrderID"),
+)
+
+SOURCE_QUALITY_GATE_SQL = "\nUNION ALL\n".join(
+    [
+        f"""SELECT '{table}.{column}' AS rule, COUNT({column}) AS checked_rows,
+       COUNT({column}) FILTER (WHERE {column} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS failed_rows
+FROM {table}"""
+        for table, column, parent, key in _REFERENCES
+    ]
+    + ["""SELECT 'order_header.TotalDue', COUNT(TotalDue),
+       COUNT(TotalDue) FILTER (WHERE TotalDue IS DISTINCT FROM SubTotal + TaxAmt + Freight) FROM order_header""",
+       """SELECT 'order_header.SubTotal', COUNT(SubTotal), COUNT(SubTotal) FILTER (WHERE SubTotal <> COALESCE(total, 0))
+FROM order_header LEFT JOIN (
+  SELECT SalesOrderID AS id, SUM(LineTotal) AS total
+  FROM (SELECT SalesOrderID, SalesOrderDetailID, ANY_VALUE(LineTotal) AS LineTotal FROM order_detail GROUP BY ALL)
+  GROUP BY SalesOrderID) ON id = SalesOrderID"""]
+)

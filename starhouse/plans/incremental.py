@@ -5,23 +5,20 @@ line changed after the recorded watermark, removes that order's fact rows and
 adds its current lines. Unchanged orders keep their rows, so the merged fact
 equals a rebuild from the same sources.
 
-Each merge writes a new version folder of the fact (a table cannot be
-overwritten while it is read) and then appends the version and the new
-watermark to a small state table. A merge with no change after the watermark
-writes nothing, so rerunning with the same watermark changes nothing.
+Each merge writes a new version of the fact with its new watermark. A merge
+with no change after the watermark writes nothing, so rerunning with the same
+watermark changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.star import fact_sales
-
-STATE_SCHEMA = "version int, watermark timestamp_ntz"
+from starhouse.sources.versions import VersionedTable
 
 
 def changed_orders(order_header: DataFrame, order_detail: DataFrame, watermark) -> DataFrame:
@@ -62,55 +59,16 @@ def fact_as_of(sources: Mapping[str, DataFrame], watermark) -> DataFrame:
     )
 
 
-@dataclass
-class IncrementalFact:
-    """A versioned fact table under ``root`` with its watermark state."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def state_path(self) -> str:
-        return f"{self.root}/state"
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/fact/version={version}"
-
-    def state(self):
-        """(version, watermark) of the current fact, or None before a load."""
-        try:
-            row = (
-                self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
-                .orderBy(F.desc("version")).first()
-            )
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return None
-            raise
-        return None if row is None else (row.version, row.watermark)
-
-    def current(self) -> DataFrame:
-        state = self.state()
-        if state is None:
-            raise ValueError(f"no fact loaded under {self.root}")
-        return self.spark.read.parquet(self.version_path(state[0]))
-
-    def _commit(self, df: DataFrame, version: int, watermark) -> None:
-        """Write the new version's rows, then append its state row; the state
-        is append-only and the highest version wins, so a failed commit
-        leaves the previous version current."""
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        self.spark.createDataFrame([(version, watermark)], STATE_SCHEMA).write.mode(
-            "append"
-        ).parquet(self.state_path)
+class IncrementalFact(VersionedTable):
+    """A stored sales fact that takes in changed orders."""
 
     def load(self, sources: Mapping[str, DataFrame], watermark) -> None:
         """First load: the fact of all rows modified up to ``watermark``."""
-        self._commit(fact_as_of(sources, watermark), 0, watermark)
+        self.commit(fact_as_of(sources, watermark), watermark)
 
     def merge(self, sources: Mapping[str, DataFrame]) -> bool:
         """Merge every change after the recorded watermark; False if none."""
-        version, watermark = self.state()
+        _, watermark = self.state()
         latest = (
             sources["order_header"].select("ModifiedDate")
             .unionByName(sources["order_detail"].select("ModifiedDate"))
@@ -119,6 +77,5 @@ class IncrementalFact:
         )
         if latest is None or latest <= watermark:
             return False
-        merged = merge_changed_orders(self.current(), sources, watermark)
-        self._commit(merged, version + 1, latest)
+        self.commit(merge_changed_orders(self.current(), sources, watermark), latest)
         return True

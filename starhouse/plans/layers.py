@@ -122,9 +122,7 @@ def build_marts(gold: Mapping[str, DataFrame]) -> LazyFrames:
         "employee_sales_performance": lambda: marts.employee_sales_performance(
             gold["factsales"], gold["dimemployee"]
         ),
-        "product_trends": lambda: marts.product_trends(
-            gold["factsales"], gold["dimproduct"], gold["dimdate"]
-        ),
+        "product_trends": lambda: marts.product_trends(gold["factsales"], gold["dimproduct"]),
         "profit": lambda: marts.profit(gold["factsales"]),
     })
 

@@ -31,6 +31,7 @@ QUERY_STATEMENTS = {
         "null_counts", "null_flags", "non_null_counts", "duplicate_keys", "key_cardinality",
         "fact_key_coverage", "revenue_reconciliation", "customer_last_order",
         "fact_rejected_lines", "order_detail_dedup", "customer_rejected_accounts",
+        "source_quality_gate",
     ]),
     **_pairs(analytics_sql, [
         "sales_rollup_territory_month", "salesperson_monthly_rank", "customer_rfm_segments",
@@ -38,7 +39,7 @@ QUERY_STATEMENTS = {
         "year_over_year_product_growth", "order_line_share", "late_order_revisions",
         "shipping_lead_time", "late_shipments", "customers_without_orders",
         "employee_org_depth", "customer_value_by_territory", "product_subcategory_trends",
-        "order_status_funnel",
+        "order_status_funnel", "customer_survey_profile",
     ]),
     **_pairs(refresh_sql, ["source_extract", "layer_text_export", "fact_sales_by_year_write"]),
 }

@@ -77,7 +77,9 @@ def test_duplicate_persons_match_pairwise_comparison(spark):
         (4, "José", "Ruiz"), (5, "Jose", "Ruiz  Diaz"), (6, "jose", "ruiz diaz"),
         (7, "Ann", "Lee"), (8, None, "Lee"), (9, "Ann", None), (10, "Anna", "Lee"),
     ]
-    person = spark.createDataFrame(people, "BusinessEntityID long, FirstName string, LastName string")
+    person = spark.createDataFrame(people, "BusinessEntityID long, FirstName string, LastName string").selectExpr(
+        "*", "CAST(NULL AS STRING) AS MiddleName", "CAST(NULL AS STRING) AS Suffix"
+    )
     links = spark.createDataFrame([(1, 100), (2, 101), (3, 102), (5, 103), (6, 103)], "BusinessEntityID long, AddressID long")
     address = spark.createDataFrame(
         [(100, "01000"), (101, "01000"), (102, "02000"), (103, "03000")], "AddressID long, PostalCode string"

@@ -2,6 +2,7 @@
 per null profile, and joins to small lookups avoid shuffling the fact."""
 
 from starhouse import jobs
+from starhouse.operators import marts
 
 
 def plan(df) -> str:
@@ -29,7 +30,9 @@ def test_null_profile_scans_the_table_once(spark, small_dir):
     assert text.count("Scan parquet") == plan(jobs.fact_sales(spark, small_dir)).count("Scan parquet")
 
 
-def test_product_trends_aggregates_before_joining_dimensions(spark, small_dir):
-    text = jobs.product_trends(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    first_join = text.find("Join")
-    assert text.find("Aggregate", first_join) > first_join
+def test_product_trends_aggregates_before_joining_products(spark):
+    fact = spark.range(9).selectExpr("id AS ProductKey", "timestamp_ntz'2024-01-05 10:00:00' AS OrderDate", "1.0 AS TotalDue")
+    products = spark.range(9).selectExpr("id AS ProductID", "'x' AS productName")
+    text = marts.product_trends(fact, products)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Join") == 1
+    assert text[text.find("Join") :].count("Aggregate") == 2
