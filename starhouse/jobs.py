@@ -314,68 +314,75 @@ def source_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 # Loads and refreshes ---------------------------------------------------------------
 
 
-def _new_warehouse(spark: SparkSession, purpose: str):
+def _new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, run_folder(spark, purpose), prefix=f"w{uuid.uuid4().hex[:10]}_")
 
 
+def _warehouse(spark: SparkSession, purpose: str, target: str | None) -> Warehouse:
+    """The warehouse named ``target``, or a new one without a name.
+
+    A named warehouse is made if absent; a later run replaces the tables it
+    writes in the same place. Its tables can be read as ``{target}_gold.profit``
+    and so on.
+    """
+    if target is None:
+        return _new_warehouse(spark, purpose)
+    if not re.fullmatch(r"[a-z][a-z0-9_]*", target):
+        raise ValueError("a target's name has lower-case letters, digits and underscores")
+    return Warehouse(spark, f"{shared_root(spark)}/starhouse/targets/{target}", prefix=f"{target}_")
+
+
 def source_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of each source table read with its declared schema."""
     return quality.source_row_counts(load_sources(spark, source_dir))
 
 
-def bronze_stage_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_stage_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stage the sources into a new bronze layer; written row counts."""
-    warehouse = _new_warehouse(spark, "bronze")
+    warehouse = _warehouse(spark, "bronze", target)
     return counts_frame(spark, refresh.bronze_stage_load(warehouse, load_sources(spark, source_dir)))
 
 
-def silver_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_star_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stage into bronze, then build and write the silver star; its row counts."""
-    warehouse = _new_warehouse(spark, "silver")
+    warehouse = _warehouse(spark, "silver", target)
     refresh.bronze_stage_load(warehouse, load_sources(spark, source_dir))
     return counts_frame(spark, refresh.silver_star_load(warehouse))
 
 
-def gold_star_cleanse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_star_cleanse_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Bronze and silver loads, then the cleansed gold star; its row counts."""
-    warehouse = _new_warehouse(spark, "gold-star")
+    warehouse = _warehouse(spark, "gold-star", target)
     refresh.bronze_stage_load(warehouse, load_sources(spark, source_dir))
     refresh.silver_star_load(warehouse)
     return counts_frame(spark, refresh.gold_star_cleanse_load(warehouse))
 
 
-def gold_marts_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_marts_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """All layers up to the gold star, then the five marts; their row counts."""
-    warehouse = _new_warehouse(spark, "gold-marts")
+    warehouse = _warehouse(spark, "gold-marts", target)
     refresh.bronze_stage_load(warehouse, load_sources(spark, source_dir))
     refresh.silver_star_load(warehouse)
     refresh.gold_star_cleanse_load(warehouse)
     return counts_frame(spark, refresh.gold_marts_load(warehouse))
 
 
-def all_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def all_sales_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Full refresh of the all-sales warehouse; row counts of every table."""
-    warehouse = _new_warehouse(spark, "all-sales")
+    warehouse = _warehouse(spark, "all-sales", target)
     return refresh.refresh(warehouse, load_sources(spark, source_dir), ALL_SALES)
 
 
-def rep_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def rep_sales_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Full refresh of the representative-sales warehouse; row counts."""
-    warehouse = _new_warehouse(spark, "rep-sales")
+    warehouse = _warehouse(spark, "rep-sales", target)
     return refresh.refresh(warehouse, load_sources(spark, source_dir), REP_SALES)
 
 
 def refresh_target(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     """Full refresh into the warehouse named ``target``; row counts of what it
-    then holds.
-
-    The target is made if absent. A later run replaces its tables in the same
-    place, and other targets stay as they are. Its tables can be read as
-    ``{target}_gold.profit`` and so on.
-    """
-    if not re.fullmatch(r"[a-z][a-z0-9_]*", target):
-        raise ValueError("a target's name has lower-case letters, digits and underscores")
-    warehouse = Warehouse(spark, f"{shared_root(spark)}/starhouse/targets/{target}", prefix=f"{target}_")
+    then holds. Other targets stay as they are."""
+    warehouse = _warehouse(spark, "all-sales", target)
     refresh.refresh(warehouse, load_sources(spark, source_dir), ALL_SALES)
     bronze, silver, gold = map(warehouse.row_counts, ("bronze", "silver", "gold"))
     return bronze.unionByName(silver).unionByName(gold)
@@ -522,23 +529,28 @@ def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streaming ----------------------------------------------------------------------
 
 
-def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_daily_revenue(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Order headers streamed from the extract folder into running daily totals.
 
     Runs the stream until every available file is processed and returns the
-    totals table it maintains.
+    totals table it maintains. ``target`` is the folder of the table and of the
+    stream's progress: a later run with the same one takes in new files only.
     """
-    folder = run_folder(spark, "daily-revenue")
+    folder = target or run_folder(spark, "daily-revenue")
     headers = read_table_stream(spark, source_dir, "order_header", ORDER_HEADER)
     start_daily_revenue(headers, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/table")
 
 
-def streaming_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_fact_append(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Order lines streamed from the extract folder, joined to headers and
-    checked against products and customers, appended to a fact table."""
+    checked against products and customers, appended to a fact table.
+
+    ``target`` is the folder of the table and of the stream's progress: a later
+    run with the same one appends new lines only.
+    """
     src = load_sources(spark, source_dir)
-    folder = run_folder(spark, "fact-append")
+    folder = target or run_folder(spark, "fact-append")
     lines = read_table_stream(spark, source_dir, "order_detail", ORDER_DETAIL)
     start_fact_append(
         lines, lambda: load_sources(spark, source_dir)["order_header"], src["product"], src["sales_customer"],
@@ -587,7 +599,7 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Five product recommendations per customer."""
+    """Up to five new products per customer, from products bought together."""
     return recommend(fact_sales(spark, source_dir))
 
 

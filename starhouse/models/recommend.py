@@ -1,60 +1,52 @@
-"""Product recommendations by implicit-feedback ALS.
+"""Product recommendations from products bought together.
 
-Each customer's number of order lines per product is the strength of an
-implicit preference. Spark ML's alternating least squares factorises the
-customer-product matrix in blocks across the cluster; the top ``k`` products
-by predicted preference are returned per customer, marked when the customer
-has bought them before (repeat purchases are legitimate recommendations).
+A customer's candidates are the products that share orders with what the
+customer has bought. Each bought product votes for its partners with the share
+of its orders that also hold the partner; the votes add up to the score.
+Products the customer already has are left out. Only pairs of products that
+occur in an order are ever looked at, not every customer with every product.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.operators.basket import pair_orders, product_orders
 from starhouse.session import checkpointed
 
-INT_MAX = 2**31 - 1
 
-
-def interactions(fact: DataFrame) -> DataFrame:
-    """Lines per (customer, product)."""
-    return fact.groupBy("CustomerKey", "ProductKey").agg(F.count(F.lit(1)).cast("float").alias("lines"))
-
-
-def recommend(fact: DataFrame, k: int = 5, rank: int = 10, seed: int = 7) -> DataFrame:
-    """Top ``k`` products per customer: CustomerKey, ProductKey, rank, score,
-    already_bought. ALS needs integer ids; larger keys raise an error."""
-    pairs = checkpointed(interactions(fact))
-    bounds = pairs.agg(F.max("CustomerKey"), F.max("ProductKey"), F.min("CustomerKey"), F.min("ProductKey")).first()
-    if bounds[0] is None:
-        return fact.sparkSession.createDataFrame(
-            [], "CustomerKey bigint, ProductKey bigint, rank int, score float, already_bought boolean"
-        )
-    if max(bounds[0], bounds[1]) > INT_MAX or min(bounds[2], bounds[3]) < 0:
-        raise ValueError("ALS needs customer and product keys between 0 and 2^31-1")
-    als = ALS(
-        userCol="user", itemCol="item", ratingCol="lines", implicitPrefs=True,
-        rank=rank, maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop",
+def partners(lines: DataFrame, strongest: int, min_orders: int = 2) -> DataFrame:
+    """``ProductKey``, ``partner`` and ``share`` (of the product's orders that
+    hold the partner) for the ``strongest`` partners of each product."""
+    bought = lines.select("SalesOrderID", F.col("ProductKey").alias("ProductID")).distinct()
+    singles = checkpointed(product_orders(bought, min_orders))
+    pairs = checkpointed(pair_orders(bought, singles, min_orders))
+    both = pairs.select(F.col("product_a").alias("ProductID"), F.col("product_b").alias("partner"), "orders").unionByName(
+        pairs.select(F.col("product_b").alias("ProductID"), F.col("product_a").alias("partner"), "orders")
     )
-    data = pairs.select(
-        F.col("CustomerKey").cast("int").alias("user"),
-        F.col("ProductKey").cast("int").alias("item"),
-        "lines",
+    by_orders = Window.partitionBy("ProductID").orderBy(F.desc("orders"), "partner")
+    return (
+        both.withColumn("place", F.row_number().over(by_orders))
+        .where(F.col("place") <= strongest)
+        .join(singles, "ProductID")
+        .select(F.col("ProductID").alias("ProductKey"), "partner", (F.col("orders") / F.col("product_orders")).alias("share"))
     )
-    model = als.fit(data)
-    recs = model.recommendForAllUsers(k).select(
-        F.col("user").cast("bigint").alias("CustomerKey"),
-        F.posexplode("recommendations").alias("_pos", "_rec"),
-    )
-    bought = pairs.select("CustomerKey", "ProductKey").withColumn("already_bought", F.lit(True))
-    return recs.select(
-        "CustomerKey",
-        F.col("_rec.item").cast("bigint").alias("ProductKey"),
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_rec.rating").alias("score"),
-    ).join(bought, ["CustomerKey", "ProductKey"], "left").select(
-        "CustomerKey", "ProductKey", "rank", "score",
-        F.coalesce("already_bought", F.lit(False)).alias("already_bought"),
+
+
+def recommend(fact: DataFrame, k: int = 5, strongest: int = 200) -> DataFrame:
+    """The ``k`` best new products per customer: CustomerKey, ProductKey, rank, score.
+
+    ``strongest`` partners of each product vote. Ties go to the smaller
+    product key. A customer whose purchases have no new partner gets no row.
+    """
+    bought = checkpointed(fact.select("CustomerKey", "ProductKey").distinct())
+    votes = bought.join(partners(fact, strongest), "ProductKey")
+    scored = votes.groupBy("CustomerKey", F.col("partner").alias("ProductKey")).agg(F.sum("share").alias("score"))
+    best = Window.partitionBy("CustomerKey").orderBy(F.desc("score"), "ProductKey")
+    return (
+        scored.join(bought, ["CustomerKey", "ProductKey"], "left_anti")
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("CustomerKey", "ProductKey", "rank", "score")
     )

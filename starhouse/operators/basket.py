@@ -60,6 +60,27 @@ def frequent_product_sets(order_detail: DataFrame, share: float = 0.01) -> DataF
     return frequent_sets(b, max(1, math.ceil(Fraction(str(share)) * orders)), total=orders)
 
 
+def product_orders(bought: DataFrame, min_orders: int) -> DataFrame:
+    """``ProductID`` and ``product_orders`` of products in at least
+    ``min_orders`` orders; ``bought`` has each product of an order once."""
+    counted = bought.groupBy("ProductID").agg(F.count(F.lit(1)).alias("product_orders"))
+    return counted.where(F.col("product_orders") >= min_orders)
+
+
+def pair_orders(bought: DataFrame, singles: DataFrame, min_orders: int) -> DataFrame:
+    """``product_a`` < ``product_b`` and ``orders`` of pairs in at least
+    ``min_orders`` orders. ``singles`` are the products in that many orders: a
+    pair is in no more orders than either product, so the rest cannot count."""
+    return (
+        baskets(bought.join(singles, "ProductID", "left_semi"))
+        .select("items", F.posexplode("items").alias("_at", "product_a"))
+        .select("product_a", F.explode(F.expr("slice(items, _at + 2, size(items))")).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .where(F.col("orders") >= min_orders)
+    )
+
+
 def product_pair_affinity(order_detail: DataFrame, product: DataFrame, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders, with
     ``confidence_ab`` = orders with both / orders with ``product_a``.
@@ -71,24 +92,14 @@ def product_pair_affinity(order_detail: DataFrame, product: DataFrame, min_order
         .select("SalesOrderID", "ProductID")
         .distinct()
     )
-    singles = checkpointed(
-        bought.groupBy(F.col("ProductID").alias("product_a"))
-        .agg(F.count(F.lit(1)).alias("_a_orders"))
-        .where(F.col("_a_orders") >= min_orders)
-    )
-    # A pair is in no more orders than either product, so the rest cannot count.
-    frequent = bought.join(singles.select(F.col("product_a").alias("ProductID")), "ProductID", "left_semi")
-    pairs = (
-        baskets(frequent)
-        .select("items", F.posexplode("items").alias("_at", "product_a"))
-        .select("product_a", F.explode(F.expr("slice(items, _at + 2, size(items))")).alias("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("orders"))
-        .where(F.col("orders") >= min_orders)
-    )
-    return pairs.join(singles, "product_a").select(
-        "product_a",
-        "product_b",
-        "orders",
-        (F.col("orders") / F.col("_a_orders")).cast("double").alias("confidence_ab"),
+    singles = checkpointed(product_orders(bought, min_orders))
+    return (
+        pair_orders(bought, singles, min_orders)
+        .join(singles, F.col("product_a") == F.col("ProductID"))
+        .select(
+            "product_a",
+            "product_b",
+            "orders",
+            (F.col("orders") / F.col("product_orders")).cast("double").alias("confidence_ab"),
+        )
     )

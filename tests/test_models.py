@@ -64,7 +64,7 @@ def test_history_holds_all_revenue_of_orders_without_territory(spark, small_dir)
     assert all(abs(got[k] - v) < 1 for k, v in expected.items())
 
 
-def test_recommendations_are_ranked_and_flag_past_purchases(spark, small_dir):
+def test_recommendations_are_ranked_and_new_to_the_customer(spark, small_dir):
     recs = jobs.product_recommendations(spark, small_dir).collect()
     by_customer = defaultdict(list)
     for r in recs:
@@ -78,7 +78,19 @@ def test_recommendations_are_ranked_and_flag_past_purchases(spark, small_dir):
         (r.CustomerKey, r.ProductKey)
         for r in jobs.fact_sales(spark, small_dir).select("CustomerKey", "ProductKey").distinct().collect()
     }
-    assert all(r.already_bought == ((r.CustomerKey, r.ProductKey) in bought) for r in recs)
+    assert recs and not bought & {(r.CustomerKey, r.ProductKey) for r in recs}
+
+
+def test_recommendations_add_up_the_shares_of_partners(spark):
+    from starhouse.models.recommend import recommend
+
+    big = 2**40  # keys beyond 32 bits
+    orders = {1: (big, [1, 2]), 2: (big + 1, [1, 2]), 3: (big + 2, [1, 3]), 4: (big + 3, [1, 3]), 5: (big + 4, [1, 3]), 6: (big + 5, [1])}
+    lines = [(order, customer, big + p) for order, (customer, products) in orders.items() for p in products]
+    fact = spark.createDataFrame(lines, "SalesOrderID long, CustomerKey long, ProductKey long")
+    got = {(r.CustomerKey - big, r.rank): (r.ProductKey - big, round(r.score, 6)) for r in recommend(fact).collect()}
+    assert got[5, 1] == (3, 0.5) and got[5, 2] == (2, round(2 / 6, 6))
+    assert got[0, 1] == (3, 0.5) and (0, 2) not in got
 
 
 def test_recommendations_find_held_out_purchases_better_than_chance(spark, small_dir):
@@ -93,12 +105,12 @@ def test_recommendations_find_held_out_purchases_better_than_chance(spark, small
     train = marked.where(F.col("SalesOrderID") != F.col("_last")).drop("_last")
     held = marked.where(F.col("SalesOrderID") == F.col("_last")).select("CustomerKey", "ProductKey").distinct()
     recs = recommend(train).select("CustomerKey", "ProductKey")
-    scored = held.join(train.select("CustomerKey").distinct(), "CustomerKey", "left_semi")
+    # Only products new to a known customer can be found.
+    known = train.select("CustomerKey", "ProductKey").distinct()
+    scored = held.join(known, "CustomerKey", "left_semi").join(known, ["CustomerKey", "ProductKey"], "left_anti")
     hits = scored.join(recs, ["CustomerKey", "ProductKey"], "left_semi").count()
-    products = fact.select("ProductKey").distinct().count()
-    chance = 5 / products
-    # Thousands of held-out pairs put the standard error near 0.006, so half
-    # again the chance rate is far outside what luck gives.
+    chance = 5 / fact.select("ProductKey").distinct().count()
+    print("held-out share found", hits / scored.count(), "chance", chance, "pairs", scored.count())
     assert hits / scored.count() > 1.5 * chance
 
 

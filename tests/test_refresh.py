@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from starhouse import jobs
 from starhouse.operators.star import fact_sales
 from starhouse.plans.layers import ALL_SALES
 from starhouse.plans.refresh import refresh
@@ -83,3 +84,11 @@ def test_jdbc_read_options():
     schema = custom_schema("sales_customer")
     assert schema.startswith("CustomerID bigint, PersonID bigint")
     assert "ModifiedDate timestamp_ntz" in schema
+
+
+def test_loads_replace_what_a_named_target_holds(spark, tiny_dir, odd_dir):
+    first = jobs.bronze_stage_load(spark, odd_dir, target="nightly").collect()
+    again = jobs.bronze_stage_load(spark, tiny_dir, target="nightly").collect()
+    assert first != again
+    for row in again:
+        assert spark.table(f"nightly_{row.layer}.{row.table_name}").count() == row.row_count

@@ -89,6 +89,45 @@ def test_incremental_merge_equals_rebuild_and_is_idempotent(spark, odd_dir, scra
     assert Counter(map(tuple, fact.current().collect())) == Counter(map(tuple, rebuilt.collect()))
 
 
+def test_merge_rewrites_changed_ranges_only(spark, small_dir, scratch):
+    src = load_sources(spark, small_dir)
+    product = src["product"]
+    known = src["order_detail"].join(product, "ProductID", "left_semi")
+    rarest = known.groupBy("ProductID").count().orderBy("count", "ProductID").first().ProductID
+    early = dict(src, product=product.where(F.col("ProductID") != rarest))
+    latest = src["order_header"].agg(F.max("ModifiedDate")).first()[0]
+    fact = IncrementalFact(spark, os.path.join(scratch, "fact"), orders_per_range=40)
+    fact.load(early, latest)
+    fact.merge(early)
+    before = {r.order_range: r.version for r in fact._newest().collect()}
+    assert fact.merge(early) is False
+    # The missing product arrives: its lines enter, and only their ranges are written.
+    assert fact.merge(src) is True
+    after = {r.order_range: r.version for r in fact._newest().collect()}
+    waited = known.where(F.col("ProductID") == rarest).selectExpr("SalesOrderID div 40").distinct().collect()
+    changed = {name for name, version in after.items() if version != before.get(name)}
+    assert changed and changed <= {r[0] for r in waited} and len(changed) < len(after)
+    rebuilt = fact_sales(src["order_header"], src["order_detail"], product, src["sales_customer"])
+    assert Counter(map(tuple, fact.current().collect())) == Counter(map(tuple, rebuilt.collect()))
+
+
+def test_stream_jobs_resume_in_a_named_folder(spark, tiny_dir, scratch):
+    tables, half = load_sources(spark, tiny_dir), F.col("SalesOrderID") % 2 == 0
+    source = os.path.join(scratch, "source")
+    path = lambda name: os.path.join(source, f"{name}.parquet")
+    for name, table in tables.items():
+        (table.where(half) if name in ("order_header", "order_detail") else table).write.parquet(path(name))
+    targets = {jobs.streaming_fact_append: "lines", jobs.streaming_daily_revenue: "days"}
+    run = lambda: {
+        job: Counter(map(tuple, job(spark, source, os.path.join(scratch, target)).collect())) for job, target in targets.items()
+    }
+    first = run()
+    assert run() == first
+    for name in ("order_header", "order_detail"):
+        tables[name].where(~half).write.mode("append").parquet(path(name))
+    assert run() == {job: Counter(map(tuple, job(spark, tiny_dir).collect())) for job in targets}
+
+
 def test_jobs_stream_tables_stored_as_folders(spark, small_dir, scratch):
     for name, table in load_sources(spark, small_dir).items():
         table.repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
