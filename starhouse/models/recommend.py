@@ -16,32 +16,28 @@ from starhouse.operators.basket import pair_orders, product_orders
 from starhouse.session import checkpointed
 
 
-def partners(lines: DataFrame, strongest: int, min_orders: int = 2) -> DataFrame:
+def partners(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     """``ProductKey``, ``partner`` and ``share`` (of the product's orders that
-    hold the partner) for the ``strongest`` partners of each product."""
+    hold the partner) for every pair of products in ``min_orders`` orders."""
     bought = lines.select("SalesOrderID", F.col("ProductKey").alias("ProductID")).distinct()
     singles = checkpointed(product_orders(bought, min_orders))
     pairs = checkpointed(pair_orders(bought, singles, min_orders))
     both = pairs.select(F.col("product_a").alias("ProductID"), F.col("product_b").alias("partner"), "orders").unionByName(
         pairs.select(F.col("product_b").alias("ProductID"), F.col("product_a").alias("partner"), "orders")
     )
-    by_orders = Window.partitionBy("ProductID").orderBy(F.desc("orders"), "partner")
-    return (
-        both.withColumn("place", F.row_number().over(by_orders))
-        .where(F.col("place") <= strongest)
-        .join(singles, "ProductID")
-        .select(F.col("ProductID").alias("ProductKey"), "partner", (F.col("orders") / F.col("product_orders")).alias("share"))
+    return both.join(singles, "ProductID").select(
+        F.col("ProductID").alias("ProductKey"), "partner", (F.col("orders") / F.col("product_orders")).alias("share")
     )
 
 
-def recommend(fact: DataFrame, k: int = 5, strongest: int = 200) -> DataFrame:
+def recommend(fact: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best new products per customer: CustomerKey, ProductKey, rank, score.
 
-    ``strongest`` partners of each product vote. Ties go to the smaller
-    product key. A customer whose purchases have no new partner gets no row.
+    All partners of each product vote. Ties go to the smaller product key. A
+    customer whose purchases have no new partner gets no row.
     """
     bought = checkpointed(fact.select("CustomerKey", "ProductKey").distinct())
-    votes = bought.join(partners(fact, strongest), "ProductKey")
+    votes = bought.join(partners(fact), "ProductKey")
     scored = votes.groupBy("CustomerKey", F.col("partner").alias("ProductKey")).agg(F.sum("share").alias("score"))
     best = Window.partitionBy("CustomerKey").orderBy(F.desc("score"), "ProductKey")
     return (

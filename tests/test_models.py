@@ -93,6 +93,17 @@ def test_recommendations_add_up_the_shares_of_partners(spark):
     assert got[0, 1] == (3, 0.5) and (0, 2) not in got
 
 
+def test_every_partner_of_a_product_votes(spark):
+    from starhouse.models.recommend import recommend
+
+    # The customer, and how many products from 0 on; shares of 1/2 add up exactly.
+    orders = {1: (1, 251), 2: (1, 251), 3: (2, 201), 4: (2, 201)}
+    lines = [(order, customer, p) for order, (customer, count) in orders.items() for p in range(count)]
+    fact = spark.createDataFrame(lines, "SalesOrderID long, CustomerKey long, ProductKey long")
+    got = sorted((r.CustomerKey, r.rank, r.ProductKey, r.score) for r in recommend(fact).collect())
+    assert got == [(2, i, 200 + i, 100.5) for i in range(1, 6)]
+
+
 def test_recommendations_find_held_out_purchases_better_than_chance(spark, small_dir):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
