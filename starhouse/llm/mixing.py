@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.llm.rows import row_key, take_rows
 from starhouse.llm.words import word_count
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -75,11 +76,26 @@ def mix(
     in part). Null and empty texts have size 0 and are never taken; a null
     source is a source of its own; other columns are ignored. The order hangs
     only on ``doc_id`` and ``seed``, so reruns agree; rows that repeat a
-    doc_id are ordered by size.
+    doc_id are ordered by size, and rows without one by a hash of their text.
     """
-    key = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    return _mix(docs, [], weights, total_share, max_repeats, seed, key_ranges)
+
+
+def _mix(
+    docs: DataFrame,
+    carried: Sequence[str],
+    weights: Sequence[float] = WEIGHTS,
+    total_share: float = 1.5,
+    max_repeats: float = 2.0,
+    seed: int = 17,
+    key_ranges: int = KEY_RANGES,
+) -> DataFrame:
+    """The result of ``mix`` with the ``carried`` columns of each row."""
+    unnamed = F.when(F.isnull("doc_id"), F.xxhash64("text", F.lit(seed)))
+    key = unnamed.otherwise(F.xxhash64(F.col("doc_id"), F.lit(seed)))
     keyed = docs.select(
         "doc_id",
+        *carried,
         "source",
         word_count("text").alias("size"),
         key.alias("key"),
@@ -118,7 +134,7 @@ def mix(
     left = budget - epochs * F.col("source_size") - F.col("range_start") - F.col("inside")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), left))
     return joined.select(
-        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken")
+        "doc_id", *carried, "size", "source_size", "target", taken.cast("long").alias("taken")
     ).withColumn(
         "copies",
         F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int"),
@@ -128,12 +144,8 @@ def mix(
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix with all their columns, each as often as it is
     taken. The document at a budget's edge stays whole, so a source may exceed
-    its target by less than one document."""
-    taken = mix(docs, **settings).where("copies > 0").select(
-        F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies")
-    ).groupBy("_taken_id").agg(F.max("_copies").alias("_copies"))
-    return (
-        docs.join(taken, F.col("doc_id") == F.col("_taken_id"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .drop("_taken_id", "_copies", "_copy")
-    )
+    its target by less than one document. Every row counts by itself, also one
+    without a doc_id or with a repeated one."""
+    taken = _mix(docs.withColumn("_row", row_key(docs)), ["_row"], **settings).where("copies > 0")
+    # Equal rows can stand for each other, so their copies add up.
+    return take_rows(docs, taken.groupBy(F.col("_row").alias("row")).agg(F.sum("copies").alias("copies")))

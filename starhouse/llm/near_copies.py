@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.groups import smallest_reachable
+from starhouse.llm.rows import row_key, take_rows
 from starhouse.session import checkpointed
 
 SUBTREE_ROWS = 20_000
@@ -176,6 +177,15 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     return paired.groupBy("node", "flip").applyInArrow(join_subtrees, "a long, b long")
 
 
+def _fingerprint_roots(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint``, its smallest ``first_doc`` and the ``root`` of its group."""
+    groups = smallest_reachable(near_fingerprints(marked, max_bits))
+    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
+    return classes.join(groups, classes["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_copy_groups(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, seed: int = 42
 ) -> DataFrame:
@@ -189,23 +199,27 @@ def near_copy_groups(
     marked = checkpointed(
         docs.select("doc_id", simhash(F.col("text"), shingle_words, seed).alias("fingerprint"))
     )
-    links = near_fingerprints(marked, max_bits)
-    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
-    groups = smallest_reachable(links)
-    placed = classes.join(groups, classes["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root")
-    )
+    placed = _fingerprint_roots(marked, max_bits)
     smallest = placed.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     by_fingerprint = placed.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(by_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each group: that with the smallest doc_id."""
+    """``docs`` with one row of each group: that with the smallest doc_id.
+
+    A row without a doc_id stays only where no row of its group has one. Among
+    rows that share the doc_id, or have none, a hash of the row decides.
+    """
+    marked = checkpointed(
+        docs.select("doc_id", row_key(docs).alias("row"), simhash(F.col("text"), shingle_words).alias("fingerprint"))
+    )
+    # Within a fingerprint first, so that a common one is summed up before the join.
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    firsts = marked.groupBy("fingerprint").agg(F.min(order).alias("first"))
     kept = (
-        near_copy_groups(docs, shingle_words, max_bits)
-        .where("doc_id = component_id")
-        .select(F.col("doc_id").alias("_kept_id"))
-        .distinct()
+        firsts.join(_fingerprint_roots(marked, max_bits).select("fingerprint", "root"), "fingerprint")
+        .groupBy("root")
+        .agg(F.min("first").alias("first"))
     )
-    return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    return take_rows(docs, kept.select("first.row", F.lit(1).alias("copies")))

@@ -108,6 +108,15 @@ def test_mix_hits_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_rows_without_or_with_repeated_ids_are_mixed_by_themselves(spark):
+    rows = [(None if i % 3 else i % 9, "a", f"w{i} " * (1 + i % 7)) for i in range(90)] + [(None, "a", "same text")] * 4
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    total = sum(len(words(text)) for *_, text in rows)
+    assert Counter(map(tuple, mixing.mixed_documents(docs, total_share=2.0).collect())) == Counter(rows * 2)
+    part = mixing.mixed_documents(docs, total_share=0.5).collect()
+    assert 0 <= sum(len(words(row.text)) for row in part) - total / 2 < 7
+
+
 def test_rans_round_trip_and_damage():
     draw = np.random.default_rng(1)
     for n in (0, 1, 63, 65, 1000, 200_000):
@@ -284,6 +293,14 @@ def test_simhash_and_groups(spark, odd_docs):
     assert got[100][1] == got[99][1] == got[98][1] == 98 and got[91][1] == got[90][1] == 90
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    one, two, three, four = ("red green blue", "one two three", "north south east", "salt and pepper")
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, three), (7, four), (None, four), (5, "x"), (3, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_copies.without_near_copies(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, one), (None, two), (7, three), (7, four), (3, "x")])
+
+
 @pytest.mark.parametrize("subtree_rows", [20_000, 5])
 def test_near_fingerprints_link_all_within_two_bits(spark, monkeypatch, subtree_rows):
     monkeypatch.setattr(near_copies, "SUBTREE_ROWS", subtree_rows)
