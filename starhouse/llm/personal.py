@@ -137,20 +137,6 @@ def _segments(text: str, words: list[tuple[int, int]], before: str) -> list[tupl
     return found
 
 
-def _best(n: int, segments: list, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    """The best cut of ``n`` words into entities (kind from 1) and single other words."""
-    score, back = [0.0] + [-np.inf] * n, [None] * (n + 1)
-    for first, after, features in segments:
-        for kind, value in enumerate([0.0, *(weights @ features)]):
-            if (kind or after == first + 1) and score[first] + value > score[after]:
-                score[after], back[after] = score[first] + value, (first, after, kind)
-    chosen = []
-    while n:
-        chosen.append(back[n])
-        n = back[n][0]
-    return [segment for segment in reversed(chosen) if segment[2]]
-
-
 def _gradient(n: int, segments: list, weights: np.ndarray, truth: set) -> np.ndarray:
     """Gradient of the log-likelihood of the true segments."""
     scored = [(a, b, f, weights @ f) for a, b, f in segments]
@@ -213,22 +199,44 @@ def train(examples: int = 60, rounds: int = 12, seed: int = 3) -> np.ndarray:
 
 
 def field_spans(text: str, weights: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(kind number, start, end) of the field's spans, quotes and punctuation trimmed."""
-    passage: list[tuple[int, int]] = []
+    """(kind number, start, end) of the field's spans, quotes and punctuation trimmed.
+
+    The best cut of each passage into entities and single other words. Only
+    the last ``LONGEST_SPAN`` words are held, each with the best score of all
+    before it and the entities chosen there, as a chain that the cuts share.
+    """
+    words: list[tuple[int, int, str]] = []  # start, end and the text before
+    cuts: list[tuple[float, tuple | None]] = [(0.0, None)]  # before each word, and after the last
     for found in _CLUE.finditer(text):
-        if passage and (len(passage) >= 64 or text[passage[-1][1] : found.start()].strip(" \t")):
-            yield from _decode(text, passage, weights)
-            passage = []
-        passage.append(found.span())
-    if passage:
-        yield from _decode(text, passage, weights)
-
-
-def _decode(text: str, passage: list[tuple[int, int]], weights: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    before = _BEFORE.search(text[max(0, passage[0][0] - 40) : passage[0][0]])
-    segments = _segments(text, passage, before[0] if before else "")
-    for first, after, kind in _best(len(passage), segments, weights):
-        start, end = passage[first][0], passage[after - 1][1]
+        start, end = found.span()
+        if words and text[words[-1][1] : start].strip(" \t"):
+            yield from _entities(text, cuts[-1][1])
+            words, cuts = [], [(0.0, None)]
+        if words:
+            before = text[slice(*words[-1][:2])]
+        else:
+            label = _BEFORE.search(text[max(0, start - 40) : start])
+            before = label[0] if label else ""
+        words.append((start, end, before))
+        best, chain = -np.inf, None
+        for place, (first, _, context) in enumerate(words):
+            count = len(words) - place
+            score, earlier = cuts[place]
+            for kind, value in enumerate([0.0, *(weights @ _features(text[first:end], count, context))]):
+                if (kind or count == 1) and score + value > best:
+                    best, chain = score + value, (earlier, kind, first, end) if kind else earlier
+        cuts.append((best, chain))
+        if len(words) == LONGEST_SPAN:
+            del words[0], cuts[0]
+    yield from _entities(text, cuts[-1][1])
+
+
+def _entities(text: str, chain: tuple | None) -> Iterator[tuple[int, int, int]]:
+    chosen = []
+    while chain:
+        chain, *entity = chain
+        chosen.append(entity)
+    for kind, start, end in reversed(chosen):
         while start < end and text[start] in "\"'`<[{":
             start += 1
         while end > start and text[end - 1] in "\"'`>]},.;:!?":

@@ -281,6 +281,14 @@ def test_personal_data_model(spark):
     }
 
 
+def test_numbers_in_a_long_list_are_found_whole():
+    """The numbers are made up."""
+    weights = personal.train()
+    for before in range(60, 68):
+        text = "12:30 " * before + "(555) 123-4567" + " 12:30" * 70
+        assert [text[start:end] for _, start, end in personal.field_spans(text, weights)] == ["(555) 123-4567"]
+
+
 def test_simhash_and_groups(spark, odd_docs):
     def expected(text):
         found = words("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
