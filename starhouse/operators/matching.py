@@ -7,7 +7,8 @@ Spark's ``UNICODE_CI_AI`` collation, so the folding runs in the JVM. Matching
 is by grouping on that key, never by comparing pairs: each group of two or
 more persons becomes one cluster, named by its smallest BusinessEntityID.
 Persons of one name whose middle initials or suffixes differ are different
-people, and so are in separate clusters.
+people, and so are in separate clusters. Where a name has several, a person
+without any could be each of them: those are reported as possible matches.
 Whether a member shares a postal code with another member of its cluster is
 reported as supporting evidence.
 """
@@ -37,15 +38,36 @@ def _told_apart_by(detail: str, variants: str) -> Column:
     return F.when(F.col(variants) > 1, F.coalesce(detail, _nothing())).otherwise(_nothing()).alias(detail)
 
 
+def _possible_matches(groups: DataFrame) -> DataFrame:
+    """``possible_cluster_ids`` of each group: the groups of the same name that
+    have a detail this one lacks, and none that contradicts it. A name has
+    few groups, however many persons: one for each initial and suffix."""
+    name, details = ["first_key", "last_key"], ["middle", "suffix"]
+    others = groups.select(*name, *[F.col(c).alias(f"other_{c}") for c in [*details, "cluster_id"]])
+    agrees, lacks = F.lit(True), F.lit(False)
+    for c in details:
+        own, other = F.col(c), F.col(f"other_{c}")
+        agrees &= (own == other) | (own == _nothing()) | (other == _nothing())
+        lacks |= (own == _nothing()) & (other != _nothing())
+    return (
+        groups.join(others, name)
+        .where(agrees & lacks)
+        .groupBy(*name, *details)
+        .agg(F.array_sort(F.collect_set("other_cluster_id")).alias("possible_cluster_ids"))
+    )
+
+
 def person_duplicates(person: DataFrame, entity_address: DataFrame, address: DataFrame) -> DataFrame:
-    """Persons in a cluster of two or more likely duplicates.
+    """Persons in a cluster of two or more likely duplicates, or with possible matches.
 
-    One row per clustered person: BusinessEntityID, the stored FirstName and
-    LastName, cluster_id, cluster_size and shares_postal_code (true when
+    One row per such person: BusinessEntityID, the stored FirstName and
+    LastName, cluster_id, cluster_size, shares_postal_code (true when
     another member of the cluster has an address with one of this person's
-    postal codes). Persons without a first or last name are not matched. Where
-    people of one name have several middle initials (or suffixes), those
-    without any only match each other.
+    postal codes) and possible_cluster_ids. Persons without a first or last
+    name are not matched. Where people of one name have several middle initials
+    (or suffixes), those without any only cluster with each other, and
+    possible_cluster_ids names the clusters they may belong to; it is empty for
+    all others. A person alone counts as a cluster of size 1 there.
     """
     people = person.where(F.col("FirstName").isNotNull() & F.col("LastName").isNotNull()).select(
         "BusinessEntityID",
@@ -66,13 +88,16 @@ def person_duplicates(person: DataFrame, entity_address: DataFrame, address: Dat
         _told_apart_by("middle", "middles"), _told_apart_by("suffix", "suffixes"),
     )
     keys = ["first_key", "last_key", "middle", "suffix"]
-    clusters = (
-        people.groupBy(*keys)
-        .agg(
+    groups = checkpointed(
+        people.groupBy(*keys).agg(
             F.min("BusinessEntityID").alias("cluster_id"),
             F.count_distinct("BusinessEntityID").alias("cluster_size"),
         )
-        .where(F.col("cluster_size") >= 2)
+    )
+    clusters = (
+        groups.join(_possible_matches(groups), keys, "left")
+        .withColumn("possible_cluster_ids", F.coalesce("possible_cluster_ids", F.array().cast("array<long>")))
+        .where((F.col("cluster_size") >= 2) | (F.size("possible_cluster_ids") > 0))
     )
     # Stored first, so that the join can split a very common name over tasks.
     members = people.join(checkpointed(clusters), keys)
@@ -101,4 +126,5 @@ def person_duplicates(person: DataFrame, entity_address: DataFrame, address: Dat
         "cluster_id",
         "cluster_size",
         F.coalesce("shares_postal_code", F.lit(False)).alias("shares_postal_code"),
+        "possible_cluster_ids",
     )

@@ -95,3 +95,17 @@ def test_people_with_one_name_and_other_middle_names_differ(spark, small_dir):
     src = load_sources(spark, small_dir)
     found = matching.person_duplicates(people, src["entity_address"], src["postal_address"])
     assert sorted((r.BusinessEntityID, r.cluster_id) for r in found.collect()) == [(1, 1), (2, 1), (6, 6), (7, 6)]
+
+
+def test_people_without_an_initial_possibly_match_each_of_their_name(spark, small_dir):
+    """The names are made up."""
+    people = spark.createDataFrame(
+        [(1, "Ann", None, "Lee", None), (2, "Ann", "K", "Lee", None), (3, "ann", "Kim", "Lee", None), (4, "Ann", "B", "Lee", None),
+         (5, "Bo", "A", "Day", None), (6, "Bo", "A", "Day", "Jr."), (7, "Bo", "C", "Day", "Sr"), (8, "Bo", None, "Day", "Sr")],
+        "BusinessEntityID long, FirstName string, MiddleName string, LastName string, Suffix string",
+    )
+    src = load_sources(spark, small_dir)
+    found = matching.person_duplicates(people, src["entity_address"], src["postal_address"]).collect()
+    assert sorted((r.BusinessEntityID, r.cluster_id, r.cluster_size, r.possible_cluster_ids) for r in found) == [
+        (1, 1, 1, [2, 4]), (2, 2, 2, []), (3, 2, 2, []), (5, 5, 1, [6, 8]), (8, 8, 1, [5, 7]),
+    ]
