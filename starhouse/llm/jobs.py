@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm import (
-    decontaminate, language, mixing, near_copies, personal, quality, repeats, token_counts, token_files, warc,
+    alignment, clusters, decontaminate, language, mixing, near_copies, personal, quality, repeats, shards,
+    token_counts, token_files, warc,
 )
 from starhouse.llm.tokens import vocabulary_path
 from starhouse.session import run_folder
@@ -139,3 +140,28 @@ def near_copy_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     groups = near_copies.near_copy_groups(_table(spark, source_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding with its cluster of eight."""
+    return clusters.described(clusters.cluster_vectors(_table(spark, source_dir, "embeddings")))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary line up in every document."""
+    found = alignment.align_tokenizers(
+        _table(spark, source_dir, "documents"), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    )
+    return found.documents
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts, with equal texts kept together."""
+    text = F.coalesce("text", F.lit(""))
+    placed = shards.balanced_shards(
+        _table(spark, source_dir, "documents"), text,
+        keep=["doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")],
+    )
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
