@@ -15,14 +15,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     Each round turns every node's neighbours, alternately the larger and the
     smaller ones, towards the smallest of them, which keeps the groups whole
     and never adds links. The rounds end when each node hangs on its root.
-    A node with very many links costs one aggregate and one join, both of
-    which Spark can spread.
+    Each node's smallest neighbour is stored before the links are joined to
+    it, so that Spark can split the links of a very common node over tasks.
     """
     edges = checkpointed(
         links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     )
     while True:
-        turned = _large_star(edges)
+        turned = checkpointed(_large_star(edges))
         flat = checkpointed(_small_star(turned))
         # Flat: no node is both above one node and below another, none has two parents.
         parents = flat.groupBy("high").agg(F.count(F.lit(1)).alias("n"))
@@ -42,7 +42,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
         edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
     )
-    least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+    least = checkpointed(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")))
     return (
         both.where("other > node").join(least, "node")
         .select(F.col("other").alias("high"), F.col("least").alias("low"))
@@ -52,7 +52,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = checkpointed(edges.groupBy("high").agg(F.min("low").alias("least")))
     joined = edges.join(least, "high")
     return (
         joined.select("high", F.col("least").alias("low"))

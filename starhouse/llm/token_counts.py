@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.tokens import blank_led_words, read_vocabulary, worker_encoder
+from starhouse.llm.tokens import TEXTS_AT_ONCE, blank_led_words, read_vocabulary, worker_encoder
+from starhouse.session import checkpointed
 
 _CACHE = "text_digest binary, vocabulary string, n_tokens long"
 
@@ -47,8 +47,10 @@ def count_tokens(docs: DataFrame, cache: str, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(content, version, blank_led_words)
         for batch in batches:
-            counts = np.fromiter((encoder.count(x.as_py()) for x in batch.column(1)), np.int64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts)], ["text_digest", "n_tokens"])
+            for low in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                digests, texts = batch.slice(low, TEXTS_AT_ONCE).columns
+                counts = pa.array(encoder.count(texts.to_pylist()), pa.int64())
+                yield pa.RecordBatch.from_arrays([digests, counts], ["text_digest", "n_tokens"])
 
     missing = (
         docs.select(digest, text.alias("text"))
@@ -61,4 +63,8 @@ def count_tokens(docs: DataFrame, cache: str, vocabulary: str) -> DataFrame:
         "append"
     ).parquet(cache)
     sizes = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), digest)
-    return sizes.join(_cached(spark, cache, version), "text_digest").select("doc_id", "n_bytes", "n_tokens")
+    # Stored first, so that Spark can split the copies of a very common text over tasks.
+    counts = checkpointed(
+        _cached(spark, cache, version).join(sizes.select("text_digest").distinct(), "text_digest", "left_semi")
+    )
+    return sizes.join(counts, "text_digest").select("doc_id", "n_bytes", "n_tokens")

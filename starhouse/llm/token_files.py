@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm import rans
-from starhouse.llm.tokens import read_vocabulary, words, worker_encoder
+from starhouse.llm.tokens import TEXTS_AT_ONCE, read_vocabulary, words, worker_encoder
 
 SEGMENT_IDS = 1 << 21
 _SEGMENT = "shard int, segment int, doc_ids array<long>, lengths array<long>, n_tokens long, payload binary"
@@ -28,7 +28,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
     ``vocabulary`` is a byte-level file of the tokenizers library that drops
     white space and case and keeps letters apart from all else.
     ``end_id`` follows each document; a null text is empty and so has only
-    that id. A null doc_id sorts first; rows that repeat one are kept.
+    that id. A null doc_id sorts first; rows that repeat one are kept, in the
+    order of their texts.
     """
     content, version = read_vocabulary(vocabulary)
 
@@ -37,22 +38,23 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
         doc_ids, parts, held, segment = [], [], 0, 0
         shard = 0
         for batch in batches:
-            shards, ids, texts = (batch.column(i) for i in range(3))
-            for i in range(batch.num_rows):
-                shard = shards[i].as_py()
-                parts.append(np.append(encoder.encode(texts[i].as_py()), np.uint32(end_id)))
-                doc_ids.append(ids[i].as_py())
-                held += len(parts[-1])
-                if held >= SEGMENT_IDS:
-                    yield _segment(shard, segment, doc_ids, parts)
-                    doc_ids, parts, held, segment = [], [], 0, segment + 1
+            for low in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                shards, ids, texts = (column.to_pylist() for column in batch.slice(low, TEXTS_AT_ONCE).columns)
+                shard = shards[0]
+                for doc_id, encoded in zip(ids, encoder.encode(texts)):
+                    parts.append(np.append(encoded, np.uint32(end_id)))
+                    doc_ids.append(doc_id)
+                    held += len(parts[-1])
+                    if held >= SEGMENT_IDS:
+                        yield _segment(shard, segment, doc_ids, parts)
+                        doc_ids, parts, held, segment = [], [], 0, segment + 1
         if parts:
             yield _segment(shard, segment, doc_ids, parts)
 
     ordered = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
+        .sortWithinPartitions("doc_id", "text")
         .select(F.spark_partition_id().alias("shard"), "doc_id", "text")
     )
     ordered.mapInArrow(encode, _SEGMENT).write.mode("errorifexists").parquet(path)

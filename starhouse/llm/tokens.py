@@ -9,14 +9,18 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import string
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import chain, count
 from types import SimpleNamespace
 from unicodedata import is_normalized
 
 import numpy as np
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 MAX_PIECES = 500_000
+TEXTS_AT_ONCE = 256
 
 # A piece of a byte-level vocabulary starts with the blanks before a word.
 _BLANK_LED = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
@@ -61,7 +65,8 @@ def blank_led_words(text: str) -> list[str]:
 class _Numbers(dict):
     """Numbers pieces in order of appearance and notes the new ones."""
 
-    def __init__(self) -> None:
+    def __init__(self, pieces: Iterable[str | bytes] = ()) -> None:
+        super().__init__(zip(pieces, count()))
         self.new: list[str | bytes] = []
 
     def __missing__(self, piece: str | bytes) -> int:
@@ -71,96 +76,102 @@ class _Numbers(dict):
 
 
 class Encoder:
-    """Encodes texts piece by piece. The first ``MAX_PIECES`` pieces are kept,
-    which hold nearly all frequent ones; later ones last for one text.
+    """Encodes texts piece by piece and keeps what it learns: up to
+    ``MAX_PIECES`` pieces, of which the rarer half is dropped when they are exceeded.
 
     ``letters_apart`` says that the vocabulary is byte-level, composes and
     lower-cases its input, and keeps letters apart from all else. A word of
-    lower-case letters is then one unit that needs no preparation and goes
-    straight to the vocabulary's merges."""
+    lower-case letters then needs no preparation, also with punctuation after it,
+    and goes straight to the vocabulary's merges."""
 
     def __init__(self, vocabulary: str, cut, letters_apart: bool = False) -> None:
-        self.letters_apart = letters_apart
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cut = cut
+        self.letters_apart = letters_apart
+        self.units = _byte_units()
         self.numbers = _Numbers()
-        self.lengths = np.zeros(1024, np.int64)
-        self.starts = np.zeros(1024, np.int64)
-        self.ids = np.zeros(4096, np.uint32)
-        self.known = self.used = 0
-        self.passing: tuple[list[str | bytes], int, int] = [], 0, 0
-
-    def _learn(self) -> None:
-        new, self.numbers.new = self.numbers.new, []
-        for at in range(0, len(new), 10_000):
-            part = [piece if isinstance(piece, str) else piece.decode() for piece in new[at : at + 10_000]]
-            found = self._encoded(part)
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            total = int(lengths.sum())
-            self.lengths = _room(self.lengths, self.known + len(found))
-            self.starts = _room(self.starts, self.known + len(found))
-            self.ids = _room(self.ids, self.used + total)
-            self.lengths[self.known : self.known + len(found)] = lengths
-            self.starts[self.known : self.known + len(found)] = self.used + np.cumsum(lengths) - lengths
-            self.ids[self.used : self.used + total] = np.fromiter(
-                (i for ids in found for i in ids), np.uint32, total
-            )
-            self.known += len(found)
-            self.used += total
-
-    def _encoded(self, pieces: list[str]) -> list[list[int]]:
-        plain = [
-            self.letters_apart and piece.isalpha() and piece == piece.lower() and is_normalized("NFC", piece)
-            for piece in pieces
-        ]
-        rest = [piece for piece, is_plain in zip(pieces, plain) if not is_plain]
-        whole = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
-        units = iter(_byte_units([piece for piece, is_plain in zip(pieces, plain) if is_plain and not piece.isascii()]))
+        self.uses = np.zeros(0, np.int64)
+        self.lengths = np.zeros(0, np.int64)
+        self.starts = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, new: list[str | bytes]) -> None:
+        lengths, ids = self._encoded([piece if isinstance(piece, str) else piece.decode() for piece in new])
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.append(self.lengths, lengths)
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
+        self.ids = np.append(self.ids, ids)
+
+    def _encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each piece, and all ids."""
+        words, tails = [""] * len(pieces), pieces
+        if self.letters_apart:
+            words = [piece.rstrip(string.punctuation) for piece in pieces]
+            words = [word if _is_plain(word) else "" for word in words]
+            tails = [piece[len(word) :] for piece, word in zip(pieces, words)]
+        distinct = list(dict.fromkeys(tails))
+        encoded = self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
+        tail_ids = dict(zip(distinct, [found.ids for found in encoded]))
         merge = self.tokenizer.model.tokenize
-        return [
-            [token.id for token in merge(piece if piece.isascii() else next(units))] if is_plain else next(whole).ids
-            for piece, is_plain in zip(pieces, plain)
+        units = " ".join(words).encode().decode("latin-1").translate(self.units).split(" ")
+        found = [
+            [token.id for token in merge(word)] + tail_ids[tail] if word else tail_ids[tail]
+            for word, tail in zip(units, tails)
         ]
-
-    def _pieces(self, text: str) -> np.ndarray:
-        passing, known, used = self.passing
-        if passing:
-            for piece in passing:
-                del self.numbers[piece]
-            self.known, self.used, self.passing = known, used, ([], 0, 0)
-        pieces = self.cut(text)
-        numbers = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
-        if self.numbers.new:
-            if self.known > MAX_PIECES:
-                self.passing = self.numbers.new, self.known, self.used
-            self._learn()
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return lengths, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
+
+    def _forget_rare(self) -> None:
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: MAX_PIECES // 2])
+        pieces = list(self.numbers)
+        self.numbers = _Numbers(pieces[number] for number in kept.tolist())
+        self.ids = self._ids(kept)
+        self.lengths, self.uses = self.lengths[kept], self.uses[kept] // 2
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def _pieces(self, texts: list[str]) -> list[np.ndarray]:
+        """The numbers of each text's pieces."""
+        if len(self.numbers) > MAX_PIECES:
+            self._forget_rare()
+        cut = map(self.cut, texts)
+        numbers = [np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces)) for pieces in cut]
+        new, self.numbers.new = self.numbers.new, []
+        for at in range(0, len(new), 20_000):
+            self._learn(new[at : at + 20_000])
+        self.uses += np.bincount(np.concatenate(numbers), minlength=len(self.uses))
         return numbers
 
-    def count(self, text: str) -> int:
-        """Number of ids of a text."""
-        numbers = self._pieces(text)
-        return int(self.lengths[numbers].sum())
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text as unsigned 32-bit integers."""
-        numbers = self._pieces(text)
+    def _ids(self, numbers: np.ndarray) -> np.ndarray:
         lengths = self.lengths[numbers]
         ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.ids[np.repeat(self.starts[numbers] - ends + lengths, lengths) + np.arange(total)]
+        return self.ids[np.repeat(self.starts[numbers] - ends + lengths, lengths) + np.arange(lengths.sum())]
+
+    def count(self, texts: list[str]) -> list[int]:
+        """Number of ids of each text."""
+        return [int(self.lengths[numbers].sum()) for numbers in self._pieces(texts)]
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each text as unsigned 32-bit integers."""
+        return map(self._ids, self._pieces(texts))
 
 
-def _byte_units(words: list[str]) -> list[str]:
-    """Words in the characters that stand for bytes in a byte-level vocabulary.
-    ASCII letters stand for themselves."""
-    if not words:
-        return []
-    level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    space = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
-    return level.pre_tokenize_str(" ".join(words))[0][0].split(space)
+def _is_plain(word: str) -> bool:
+    """Only letters, which lower case and composition leave as they are."""
+    if word.isascii():
+        return word.isalpha() and word.islower()
+    return word.isalpha() and word == word.lower() and is_normalized("NFC", word)
+
+
+def _byte_units() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary;
+    printable bytes stand for themselves. The space stays, to cut at."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = count(256)
+    units = {byte: chr(byte if byte in printable else next(others)) for byte in range(256)}
+    return units | {32: " "}
 
 
 def worker_encoder(vocabulary: str, version: str, cut, letters_apart: bool = False) -> Encoder:
@@ -171,8 +182,3 @@ def worker_encoder(vocabulary: str, version: str, cut, letters_apart: bool = Fal
         kept.by_version[version] = Encoder(vocabulary, cut, letters_apart)
     return kept.by_version[version]
 
-
-def _room(values: np.ndarray, needed: int) -> np.ndarray:
-    if needed <= len(values):
-        return values
-    return np.concatenate([values, np.zeros(max(needed, 2 * len(values)) - len(values), values.dtype)])

@@ -158,9 +158,12 @@ def test_pieces_beyond_the_limit_are_dropped(monkeypatch):
     content, _ = tokens.read_vocabulary(tokens.vocabulary_path("word_bpe_49k.json"))
     monkeypatch.setattr(tokens, "MAX_PIECES", 3)
     encoder, library = tokens.Encoder(content, tokens.words, letters_apart=True), Tokenizer.from_str(content)
-    for text in ["one two three four", "five six one", "seven one five", "eight", "one eight two", "É été ß Σας ǆ ﬁ naïve e\u0301 İ ªº it's l'été"]:
-        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
-    assert len(encoder.numbers) <= 20
+    texts = ["one two three four", "five six one", "seven one five", "eight", "one eight two...", "É été*** ß Σας ǆ ﬁ naïve e\u0301 İ ªº it's l'été", ""]
+    for text in [*texts, *texts]:
+        for found in encoder.encode([text, "one"]):
+            assert found.tolist() == library.encode(text, add_special_tokens=False).ids
+            text = "one"
+    assert len(encoder.numbers) <= 20 and "one" in {str(piece, "utf-8") for piece in encoder.numbers}
 
 
 def test_language_of_held_out_documents(spark, small_dir):
