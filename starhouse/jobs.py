@@ -549,11 +549,11 @@ def streaming_fact_append(spark: SparkSession, source_dir: str, target: str | No
     ``target`` is the folder of the table and of the stream's progress: a later
     run with the same one appends new lines only.
     """
-    src = load_sources(spark, source_dir)
+    table = lambda name: lambda: load_sources(spark, source_dir)[name]
     folder = target or run_folder(spark, "fact-append")
     lines = read_table_stream(spark, source_dir, "order_detail", ORDER_DETAIL)
     start_fact_append(
-        lines, lambda: load_sources(spark, source_dir)["order_header"], src["product"], src["sales_customer"],
+        lines, table("order_header"), table("product"), table("sales_customer"),
         f"{folder}/table", f"{folder}/checkpoint",
     ).awaitTermination()
     return read_fact_append(spark, f"{folder}/table")

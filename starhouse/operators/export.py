@@ -7,24 +7,29 @@ compute a customer's token from the customer's number.
 
 from __future__ import annotations
 
-import hashlib
+import hmac
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BLOCK = 64  # bytes of a SHA-256 block
-
 
 def token(kind: str, key: str, secret: str) -> Column:
     """64 hex digits for a key column; ``kind`` keeps, say, order 7 and customer
-    7 apart. A null key has a token of its own. Runs as Spark expressions."""
-    padded = secret.encode()
-    if len(padded) > _BLOCK:
-        padded = hashlib.sha256(padded).digest()
-    padded = padded.ljust(_BLOCK, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ mask for byte in padded)) for mask in (0x36, 0x5C))
-    message = F.concat(F.lit(f"{kind}:"), F.coalesce(F.col(key).cast("string"), F.lit(""))).cast("binary")
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
+    7 apart. A null key has a token of its own.
+
+    An Arrow function computes them, because it keeps the secret to itself.
+    Literals of Spark expressions stand in query plans, which are logged.
+    """
+
+    @F.arrow_udf("string")
+    def keyed_token(keys: pa.Array) -> pa.Array:
+        known: dict[str | None, str] = {}
+        for value in keys.unique().to_pylist():
+            known[value] = hmac.digest(secret.encode(), f"{kind}:{value or ''}".encode(), "sha256").hex()
+        return pa.array([known[value] for value in keys.to_pylist()], pa.string())
+
+    return keyed_token(F.col(key).cast("string"))
 
 
 def sales_lines(fact: DataFrame, secret: str) -> DataFrame:

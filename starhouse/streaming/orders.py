@@ -14,10 +14,11 @@ micro-batch, so rows are neither lost nor counted twice.
   the order headers and checks products and customers. The header table is
   read for the batch's range of order ids only, so Parquet row-group
   statistics skip the rest of a large header table instead of scanning it
-  for every batch. Lines whose header has not arrived wait in a table of their
-  own and are tried again with every later batch. Each batch writes its own ``batch_id`` partition of the
-  output with dynamic partition overwrite: a batch replayed after a failure
-  replaces its earlier attempt and is never appended twice.
+  for every batch. Lines whose header, product or customer is not there yet
+  wait in a table of their own and are tried again with every later batch.
+  Each batch writes one folder of the output and one of the waiting lines, and
+  always both, even if empty: a batch replayed after a failure replaces all of
+  its earlier attempt, so no line is appended twice or lost.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starhouse.session import checkpointed
+
 
 def read_landing(
     spark: SparkSession,
@@ -98,66 +101,62 @@ WAITING_SCHEMA = "SalesOrderID bigint, ProductID bigint, LineTotal decimal(19,4)
 
 def fact_lines(
     lines: DataFrame, order_header: DataFrame, product: DataFrame, customer: DataFrame
-) -> DataFrame:
-    """Arriving order lines joined to their headers, kept only for known
-    products and customers; repeated lines stay repeated."""
-    known_orders = order_header.select("SalesOrderID", "CustomerID", "TotalDue").join(
+) -> tuple[DataFrame, DataFrame]:
+    """The fact rows of arriving order lines, and the lines that still lack
+    their header, product or customer. Repeated lines stay repeated."""
+    orders = order_header.select("SalesOrderID", "CustomerID", "TotalDue").join(
         customer.select("CustomerID"), "CustomerID", "left_semi"
     )
-    return (
+    products = product.select(F.col("ProductID").alias("ProductKey")).distinct()
+    matched = (
         lines.select("SalesOrderID", "ProductID", "LineTotal")
-        .join(product.select("ProductID"), "ProductID", "left_semi")
-        .join(known_orders, "SalesOrderID")
-        .select(
-            "SalesOrderID",
-            F.col("ProductID").alias("ProductKey"),
-            F.col("CustomerID").alias("CustomerKey"),
-            "LineTotal",
-            "TotalDue",
-        )
+        .join(products, F.col("ProductID") == F.col("ProductKey"), "left")
+        .join(orders, "SalesOrderID", "left")
     )
+    complete = F.col("ProductKey").isNotNull() & F.col("CustomerID").isNotNull()
+    found = matched.where(complete).select(
+        "SalesOrderID", "ProductKey", F.col("CustomerID").alias("CustomerKey"), "LineTotal", "TotalDue"
+    )
+    return found, matched.where(~complete).select("SalesOrderID", "ProductID", "LineTotal")
+
+
+Table = DataFrame | Callable[[], DataFrame]
 
 
 def start_fact_append(
     lines: DataFrame,
-    order_header: DataFrame | Callable[[], DataFrame],
-    product: DataFrame,
-    customer: DataFrame,
+    order_header: Table,
+    product: Table,
+    customer: Table,
     output_path: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append the fact rows of the order lines arriving in ``lines`` to
-    ``output_path``, one ``batch_id`` partition per micro-batch.
-
-    Give ``order_header`` as a function where headers go on arriving: a
-    DataFrame keeps the list of files it was made with, while the function is
-    called for every batch. Lines without a header wait in
-    ``output_path``-waiting: each batch takes over those that the batch before
-    it left, so replaying a batch reads the same lines again.
+    ``output_path``, one ``batch_id`` folder per micro-batch.
+
+    Give a table as a function where its rows go on arriving: a DataFrame keeps
+    the list of files it was made with, while the function is called for every
+    batch. Incomplete lines wait in ``output_path``-waiting: each batch takes
+    over those that the batch before it left, so replaying a batch reads the
+    same lines again. A line without an order or product id can never be
+    completed and is dropped.
     """
     spark = lines.sparkSession
     waiting_path = f"{output_path.rstrip('/')}-waiting"
-
-    def replace_partition(rows: DataFrame, batch_id: int, path: str) -> None:
-        (
-            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+    current = lambda table: table() if callable(table) else table
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         waiting = spark.read.schema(WAITING_SCHEMA).parquet(waiting_path).where(F.col("batch_id") == batch_id - 1)
-        arrived = batch.select("SalesOrderID", "ProductID", "LineTotal").unionByName(waiting.drop("batch_id"))
-        bounds = arrived.agg(F.min("SalesOrderID"), F.max("SalesOrderID")).first()
-        if bounds[0] is None:
-            return
-        known = order_header() if callable(order_header) else order_header
-        headers = known.where(F.col("SalesOrderID").between(bounds[0], bounds[1]))
-        replace_partition(fact_lines(arrived, headers, product, customer), batch_id, output_path)
-        replace_partition(arrived.join(headers, "SalesOrderID", "left_anti"), batch_id, waiting_path)
+        arrived = checkpointed(
+            batch.select("SalesOrderID", "ProductID", "LineTotal").unionByName(waiting.drop("batch_id"))
+            .where("SalesOrderID is not null and ProductID is not null")
+        )
+        lowest, highest = arrived.agg(F.min("SalesOrderID"), F.max("SalesOrderID")).first()
+        headers = current(order_header).where(F.col("SalesOrderID").between(F.lit(lowest), F.lit(highest)))
+        found, left = fact_lines(arrived, headers, current(product), current(customer))
+        for rows, path in ((found, output_path), (left, waiting_path)):
+            rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     for schema, path in ((FACT_STREAM_SCHEMA, output_path), (WAITING_SCHEMA, waiting_path)):
         spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)

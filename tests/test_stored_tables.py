@@ -66,6 +66,9 @@ def test_tokens_are_keyed_hashes(spark, tiny_dir):
         found = [row[0] for row in keys.select(export.token("order", "id", secret)).collect()]
         key = secret.encode()
         assert found == [hmac.new(key, f"order:{x}".encode(), hashlib.sha256).hexdigest() for x in (7, "", -1)]
+        explained = keys.select(export.token("order", "id", secret))._jdf.queryExecution().toString()
+        pads = [bytes(byte ^ mask for byte in key[:16]) for mask in (0, 0x36, 0x5C)]
+        assert not any(pad.hex() in explained.lower() or pad.decode("latin-1") in explained for pad in pads)
     lines = jobs.pseudonymised_sales_export(spark, tiny_dir, "made up")
     fact = jobs.clean_fact(spark, tiny_dir)
     per = lambda df, key: sorted(row[1] for row in df.groupBy(key).count().collect())

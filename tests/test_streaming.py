@@ -3,6 +3,7 @@ same result as a batch computation over the whole table."""
 
 import os
 from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -155,3 +156,36 @@ def test_lines_wait_for_a_header_that_arrives_later(spark, small_dir, scratch):
     got = Counter(map(tuple, read_fact_append(spark, out).select("SalesOrderID", "ProductKey", "LineTotal").collect()))
     full = fact_sales(src["order_header"], src["order_detail"], src["product"], src["sales_customer"])
     assert got == Counter(map(tuple, full.select("SalesOrderID", "ProductKey", "LineTotal").collect()))
+
+
+def test_replayed_batch_and_late_tables_add_each_line_once(spark, scratch):
+    """Made-up lines, of which one waits for its header, one for its product and one for its customer."""
+    folder = lambda name: os.path.join(scratch, name)
+    tables = {"headers": "SalesOrderID long, CustomerID long, TotalDue decimal(19,4)", "products": "ProductID long",
+              "customers": "CustomerID long"}
+    add = lambda name, rows: spark.createDataFrame(rows, tables[name]).write.mode("append").parquet(folder(name))
+    read = lambda name: lambda: spark.read.schema(tables[name]).parquet(folder(name))
+    schema = "SalesOrderID long, ProductID long, LineTotal decimal(19,4)"
+
+    def run():
+        lines = spark.readStream.schema(schema).parquet(folder("lines"))
+        start_fact_append(lines, read("headers"), read("products"), read("customers"), folder("out"), folder("cp")).awaitTermination()
+        return sorted((row.SalesOrderID, row.ProductKey) for row in read_fact_append(spark, folder("out")).collect())
+
+    arrive = lambda rows: spark.createDataFrame(rows, schema).write.mode("append").parquet(folder("lines"))
+    add("headers", [(1, 5, Decimal(9)), (3, 6, Decimal(9))])
+    add("products", [(7,)])
+    add("customers", [(5,)])
+    arrive([(1, 7, Decimal(1)), (1, 7, Decimal(1)), (2, 7, Decimal(1)), (1, 8, Decimal(1)), (3, 7, Decimal(1)), (None, 7, Decimal(1))])
+    assert run() == [(1, 7), (1, 7)]
+    # A stop before the first batch was committed: it is replayed with the header there.
+    add("headers", [(2, 5, Decimal(9))])
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(folder("cp"), "commits", name))
+    assert run() == [(1, 7), (1, 7), (2, 7)]
+    add("products", [(8,)])
+    add("customers", [(6,)])
+    arrive([(1, 7, Decimal(2))])
+    assert run() == [(1, 7), (1, 7), (1, 7), (1, 8), (2, 7), (3, 7)]
+    arrive([(9, 9, Decimal(2))])
+    assert run() == [(1, 7), (1, 7), (1, 7), (1, 8), (2, 7), (3, 7)]
