@@ -27,7 +27,8 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """True for the quarter of documents that no model may learn from."""
+    """True for the quarter of documents that no model may learn from; null,
+    and so never learned from either, for a document without a doc_id."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
 
 

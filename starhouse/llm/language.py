@@ -8,21 +8,21 @@ the language under which its words are most probable.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 START = "\N{LOWER ONE EIGHTH BLOCK}"  # marks the start of a word in the vocabulary
-LONGEST = 32  # letters scored together; longer runs are scored in parts
+LONGEST = 32  # letters up to which runs are scored side by side, and learned from in one part
 MAX_WORDS = 400_000
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 class Vocabulary(NamedTuple):
@@ -69,13 +69,9 @@ def read_pieces(path: str) -> Vocabulary:
     return Vocabulary(keys[order], np.array(list(pieces.values()))[order], size)
 
 
-def _parts(word: str) -> list[str]:
-    """The runs of letters of a word, each with the start mark, at most ``LONGEST`` letters long."""
-    return [
-        START + run[at : at + LONGEST]
-        for run in _LETTERS.findall(word.lower())
-        for at in range(0, len(run), LONGEST)
-    ]
+def _runs(word: str) -> list[str]:
+    """The runs of letters of a word, each with the start mark."""
+    return [START + run for run in _LETTERS.findall(word.lower())]
 
 
 class _Lattice:
@@ -105,7 +101,7 @@ class _Lattice:
             at, hashes = at[longer], hashes[longer]
         at, piece, length = map(np.concatenate, (found_at or [at], found_piece or [at], found_length or [at]))
         start = at - (stop - self.lengths[word])[at]
-        order = np.argsort((start + length).astype(np.int16), kind="stable")
+        order = np.argsort((start + length).astype(np.int32), kind="stable")
         self.end, self.start = (start + length)[order], start[order]
         self.word, self.piece = word[at][order], piece[order]
         longest = int(self.lengths.max(initial=0))
@@ -123,6 +119,28 @@ class _Lattice:
                 reached[end, :, k] = np.bincount(self.word[part], arriving[:, k], n)
         return reached
 
+    def log_probabilities(self, probabilities: np.ndarray) -> np.ndarray:
+        """Log-probability of each word per language, for words of any length.
+        Only the states that a piece can still start from are kept, and scaled
+        up before they vanish."""
+        n, languages = len(self.lengths), probabilities.shape[1]
+        kept = int((self.end - self.start).max(initial=0)) + 1
+        reached = np.zeros((kept, n, languages))
+        reached[0] = 1
+        scale, found = np.zeros((n, languages)), np.zeros((n, languages))
+        for end in range(1, len(self.bounds)):
+            part = slice(self.bounds[end - 1], self.bounds[end])
+            arriving = reached[self.start[part] % kept, self.word[part]] * probabilities[self.piece[part]]
+            state = np.zeros((n, languages))
+            np.add.at(state, self.word[part], arriving)
+            reached[end % kept] = state
+            ending = self.lengths == end
+            found[ending] = np.log(state[ending]) + scale[ending]
+            vanishing = (state > 0) & (state < 1e-100)
+            reached[:, vanishing] /= state[vanishing]
+            scale[vanishing] += np.log(state[vanishing])
+        return found
+
     def word_probabilities(self, reached: np.ndarray) -> np.ndarray:
         return reached[self.lengths, np.arange(len(self.lengths))]
 
@@ -149,6 +167,7 @@ def train(
 
     The model is fitted on a bounded sample: about ``docs_per_language``
     documents of each language, picked by a hash of doc_id and read whole.
+    Runs of more than ``LONGEST`` letters are learned from in parts.
     Rows without text or language are ignored. Without any labelled row the
     model knows no language.
     """
@@ -173,7 +192,9 @@ def train(
     numbers: dict[str, int] = {}
     rows, columns, weights = [], [], []
     for lang, word, count in zip(*(words[name].to_pylist() for name in ("lang", "word", "count"))):
-        for part in _parts(word):
+        letters = "".join(_runs(word)).replace(START, "")
+        for at in range(0, len(letters), LONGEST):
+            part = START + letters[at : at + LONGEST]
             rows.append(numbers.setdefault(part, len(numbers)))
             columns.append(languages.index(lang))
             weights.append(count)
@@ -213,13 +234,19 @@ class _Scorer:
 
     def _rows(self, words: list[bytes]) -> np.ndarray:
         """For each word the log-probability per language, and its number of letter runs."""
-        parts = [_parts(word.decode(errors="replace")) for word in words]
+        parts = [_runs(word.decode(errors="replace")) for word in words]
         distinct = {part: i for i, part in enumerate(dict.fromkeys(x for row in parts for x in row))}
         names, scores = list(distinct), np.zeros((len(distinct), self.table.shape[1]))
-        for at in range(0, len(names), 20_000):
-            lattice = _Lattice(names[at : at + 20_000], self.model.vocabulary)
-            reached = lattice.forward(self.model.probabilities)
-            scores[at : at + 20_000, :-1] = np.log(lattice.word_probabilities(reached))
+        short = np.array([len(name) <= LONGEST + 1 for name in names], bool)
+        for chosen in (np.flatnonzero(short), np.flatnonzero(~short)):
+            for at in range(0, len(chosen), 20_000):
+                part = chosen[at : at + 20_000]
+                lattice = _Lattice([names[i] for i in part], self.model.vocabulary)
+                if short[part[0]]:
+                    reached = lattice.forward(self.model.probabilities)
+                    scores[part, :-1] = np.log(lattice.word_probabilities(reached))
+                else:
+                    scores[part, :-1] = lattice.log_probabilities(self.model.probabilities)
         scores[:, -1] = 1
         owner = np.repeat(np.arange(len(words)), [len(row) for row in parts])
         flat = scores[[distinct[x] for row in parts for x in row]].reshape(-1, scores.shape[1])

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
@@ -172,25 +173,30 @@ def test_language_of_held_out_documents(spark, small_dir):
     model = language.train(docs.where("doc_id % 4 <> 2"), vocabulary, docs_per_language=40)
     found = docs.where("doc_id % 4 = 2").select("lang", language.language_of("text", model).alias("found")).collect()
     assert sum(row.lang == row.found.lang for row in found) >= 0.97 * len(found)
-    odd = spark.createDataFrame([(None,), ("",), ("12 34 !",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 34 !",), ("\u00bd \u00b2 \u2460",)], "text string")
     assert {tuple(row[0]) for row in odd.select(language.language_of("text", model)).collect()} == {("und", 0.0)}
     unlabelled = language.train(docs.limit(0), vocabulary)
     assert docs.limit(2).select(language.language_of("text", unlabelled)["lang"]).distinct().collect()[0][0] == "und"
 
 
-def test_word_probability_sums_over_all_cuts():
-    vocabulary = language.read_pieces(tokens.vocabulary_path("piece_bpe_32k.model"))
+@pytest.mark.parametrize("letters", ["then", "é漢then", "thequickbrownfoxé漢" * 5, "z" * 3000])
+def test_word_probability_sums_over_all_cuts(letters):
+    path = tokens.vocabulary_path("piece_bpe_32k.model")
+    vocabulary, file = language.read_pieces(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    listed = [i for i in range(file.get_piece_size()) if not (file.is_control(i) or file.is_unknown(i) or file.is_byte(i))]
+    number = {file.id_to_piece(i): row for row, i in enumerate(listed)}
     table = np.random.default_rng(0).random((vocabulary.size + 1, 2))
-    word = language.START + "then"
-    lattice = language._Lattice([word], vocabulary)
-    edges = {(s, e): p for s, e, p in zip(lattice.start.tolist(), lattice.end.tolist(), lattice.piece.tolist())}
-
-    def total(at):
-        if at == len(word):
-            return np.ones(2)
-        return sum((table[p] * total(e) for (s, e), p in edges.items() if s == at), np.zeros(2))
-
-    assert lattice.word_probabilities(lattice.forward(table))[0] == pytest.approx(total(0))
+    word, longest = language.START + letters, max(map(len, number))
+    before, logs = [np.ones(2)], np.zeros(2)
+    for end in range(1, len(word) + 1):
+        total = np.zeros(2)
+        for start in range(max(0, end - longest), end):
+            piece = number.get(word[start:end], vocabulary.size if end - start == 1 else None)
+            if piece is not None:
+                total += before[start - end] * table[piece]
+        before, logs = [state / total for state in [*before[-longest:], total]], logs + np.log(total)
+    scorer = language._Scorer(language.Model(["a", "b"], vocabulary, table))
+    assert scorer._rows([letters.encode()])[0, :2] == pytest.approx(logs)
 
 
 def test_benchmark_passages_are_found(spark):
@@ -206,7 +212,7 @@ def test_benchmark_passages_are_found(spark):
     assert found[1, 7].start == 1 and found[1, 7].similarity == 1 and found[1, 7].distance == 0
     shared, every = len(item) - 5, len(item) - 3
     assert found[2, 7].similarity == pytest.approx(shared / every)
-    assert decontaminate.without_contaminated(docs, benchmark).count() == 4
+    assert decontaminate.without_contaminated(docs, benchmark).count() == 5
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
