@@ -15,6 +15,7 @@ task's walk. Equal fingerprints are one leaf, so copies cost nothing there.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -131,48 +132,77 @@ def _forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = hooked
 
 
+def _balanced_first(fingerprints: DataFrame, rows: int) -> Column:
+    """The fingerprint with its bits in another order, which leaves distances as
+    they are. Bits that half of all fingerprints have set come first. A passage
+    shared by many documents biases other bits, on which the top of the trie
+    would not part them."""
+    bit = lambda number: F.shiftrightunsigned("fingerprint", number).bitwiseAND(F.lit(1).cast("long"))
+    ones = fingerprints.agg(*[F.sum(bit(number)).alias(str(number)) for number in range(64)]).first()
+    by_balance = sorted(range(64), key=lambda number: abs(2 * (ones[number] or 0) - rows))
+    moved = [F.shiftleft(bit(number), 63 - place) for place, number in enumerate(by_balance)]
+    return reduce(lambda a, b: a.bitwiseOR(b), moved)
+
+
+def _prefix(depth: int) -> Column:
+    return F.shiftrightunsigned("ordered", 64 - depth) if depth else F.lit(0).cast("long")
+
+
+def _depth(ordered: DataFrame, rows: int) -> int:
+    """How many levels of the trie Spark walks: so many that subtrees have about
+    ``SUBTREE_ROWS`` fingerprints, and up to six more while one is far larger."""
+    depth = usual = max(0, int(np.ceil(np.log2(max(1, rows) / SUBTREE_ROWS))))
+    while rows > SUBTREE_ROWS and depth < usual + 6:
+        largest = ordered.groupBy(_prefix(depth)).count().agg(F.max("count")).first()[0]
+        if largest <= 4 * SUBTREE_ROWS:
+            break
+        depth += 2
+    return depth
+
+
 def near_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links (``a``, ``b``) between different values of the column
     ``fingerprint`` that connect all values at most ``max_bits`` apart.
 
     A walk returns its links as a spanning forest: every linked value once,
-    with the smallest value it is connected to. That loses no connection and
+    with one value that stands for all it is connected to. That loses no connection and
     keeps the output linear in a dense group.
     """
-    distinct = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
-    distinct = checkpointed(distinct)
-    depth = max(0, int(np.ceil(np.log2(max(1, distinct.count()) / SUBTREE_ROWS))))
+    distinct = checkpointed(fingerprints.select("fingerprint").where("fingerprint is not null").distinct())
+    rows = distinct.count()
+    ordered = distinct.select("fingerprint", _balanced_first(distinct, rows).alias("ordered"))
+    depth = _depth(ordered, rows)
     flips = [
         sum(1 << bit for bit in bits)
         for k in range(min(max_bits, depth) + 1)
         for bits in combinations(range(depth), k)
     ]
-    prefix = F.shiftrightunsigned("fingerprint", 64 - depth) if depth else F.lit(0).cast("long")
-    paired = distinct.select(
-        "fingerprint", prefix.alias("own"), F.explode(F.array(*[F.lit(x).cast("long") for x in flips])).alias("flip")
+    paired = ordered.select(
+        "fingerprint", "ordered", _prefix(depth).alias("own"), F.explode(F.array(*[F.lit(x).cast("long") for x in flips])).alias("flip")
     ).select(
         "fingerprint",
+        "ordered",
         F.least("own", F.col("own").bitwiseXOR(F.col("flip"))).alias("node"),
         "flip",
         (F.col("own").bitwiseXOR(F.col("flip")) < F.col("own")).alias("second"),
     )
 
     def join_subtrees(rows: pa.Table) -> pa.Table:
-        values = rows["fingerprint"].to_numpy().view(np.uint64)
-        second = rows["second"].to_numpy(zero_copy_only=False)
-        left = np.sort(values[~second])
-        right = np.sort(values[second]) if second.any() else left
+        values = rows["ordered"].to_numpy().view(np.uint64)
+        order = np.argsort(values)
+        values, given = values[order], rows["fingerprint"].to_numpy()[order]
+        second = rows["second"].to_numpy(zero_copy_only=False)[order]
+        left, left_given = values[~second], given[~second]
+        right, right_given = (values[second], given[second]) if second.any() else (left, left_given)
         if rows["flip"][0].as_py() and right is left:
             right = left[:0]
         if not len(left) or not len(right):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         i, j = _walk(left, right, max_bits)
-        nodes = np.concatenate([left, right]) if right is not left else left
+        nodes = np.concatenate([left_given, right_given]) if right is not left else left_given
         root = _forest(len(nodes), i, j + (len(left) if right is not left else 0))
         linked = root != np.arange(len(nodes))
-        return pa.table(
-            {"a": nodes[root[linked]].view(np.int64), "b": nodes[linked].view(np.int64)}
-        )
+        return pa.table({"a": nodes[root[linked]], "b": nodes[linked]})
 
     return paired.groupBy("node", "flip").applyInArrow(join_subtrees, "a long, b long")
 
