@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 START = "\N{LOWER ONE EIGHTH BLOCK}"  # marks the start of a word in the vocabulary
 LONGEST = 32  # letters up to which runs are scored side by side, and learned from in one part
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
 _LETTERS = regex.compile(r"\p{L}+")
 
 
