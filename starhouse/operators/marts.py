@@ -163,12 +163,13 @@ def employee_sales_performance(
 
 
 def product_months(fact: DataFrame, amount: Literal["TotalDue", "LineTotal"] = "TotalDue") -> DataFrame:
-    """Sales per product and calendar month; lines without an order date drop out."""
+    """Sales per product and calendar month, and their number of lines; lines
+    without an order date drop out."""
     parts = date_parts("OrderDate")
     return (
         fact.where(F.col("OrderDate").isNotNull())
         .groupBy("ProductKey", parts["Year"].alias("Year"), parts["Month"].alias("Month"))
-        .agg(F.sum(amount).alias("amount"))
+        .agg(F.sum(amount).alias("amount"), F.count(F.lit(1)).alias("lines"))
     )
 
 

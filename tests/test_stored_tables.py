@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 import hmac
 
+import pytest
 from pyspark.sql import functions as F
 
 from starhouse import jobs
@@ -45,11 +46,35 @@ def test_stored_marts_equal_marts_built_at_once(spark, odd_dir, scratch):
     # Odd orders come later, so late updates reach into old months.
     for part in (F.col("SalesOrderID") % 2 == 0, F.lit(True), F.lit(True)):
         stored.update(InMemoryStar(sources | {"order_header": sources["order_header"].where(part)}).gold)
+    same_marts(stored, sources)
+
+
+def same_marts(stored, sources):
     expected = InMemoryStar(sources).marts()
     for name, mart in stored.marts().items():
         assert rows(mart.select(*expected[name].columns)) == rows(expected[name]), name
 
 
+@pytest.mark.parametrize("ids_given", [True, False])
+def test_stored_marts_take_in_revised_orders_and_late_lines(spark, tiny_dir, scratch, ids_given):
+    """Orders are made up from an extract: some change amount and date, some go, and lines come later."""
+    sources = dict(load_sources(spark, tiny_dir))
+    header, detail, number = sources["order_header"], sources["order_detail"], F.col("SalesOrderID")
+    revised = number % 5 == 0
+    changed = header.where(revised | (number % 7 == 0) | (number % 11 == 0)).select("SalesOrderID")
+    early = sources | {"order_detail": detail.where((number % 11 != 0) | (F.col("SalesOrderDetailID") % 2 == 0))}
+    late = sources | {"order_header": header.where(number % 7 != 0).withColumns({
+        "TotalDue": F.when(revised, F.col("TotalDue") * 2).otherwise(F.col("TotalDue")).cast("decimal(19,4)"),
+        "OrderDate": F.when(revised, F.expr("OrderDate - INTERVAL 100 DAYS")).otherwise(F.col("OrderDate")),
+    })}
+    stored = StoredMarts(spark, scratch)
+    stored.update(InMemoryStar(early).gold)
+    stored.update(InMemoryStar(late).gold, changed if ids_given else None)
+    same_marts(stored, late)
+    stored.update(InMemoryStar(sources).gold, changed if ids_given else None)
+    same_marts(stored, sources)
+
+
 def test_refreshing_a_target_replaces_it_and_no_other(spark, tiny_dir, odd_dir):
     first = rows(jobs.refresh_target(spark, tiny_dir, "one_test"))
     jobs.refresh_target(spark, odd_dir, "two_test")
