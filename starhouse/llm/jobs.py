@@ -2,8 +2,8 @@
 
 Each job takes ``(spark, source_dir)``, reads whole tables and returns one row
 per document, page or match. Vocabulary files are looked up in the folder that
-``$TOKENIZER_DIR`` names. Jobs that write archives, token files or a cache put
-them in a new folder on the session's shared storage.
+``$TOKENIZER_DIR`` names. Jobs that write archives, token files or a cache take
+the folder for them; by default it is a new one on the session's shared storage.
 """
 
 from __future__ import annotations
@@ -37,10 +37,10 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixing.mix(_table(spark, source_dir, "documents"))
 
 
-def token_output(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def token_output(spark: SparkSession, docs: DataFrame, target: str | None = None) -> DataFrame:
     """Write the token ids of ``docs`` and describe them as read back: where
     each document starts, its number of ids and their checksum."""
-    path = run_folder(spark, "tokens")
+    path = target or run_folder(spark, "tokens")
     token_files.write_tokens(docs, path, vocabulary_path("word_bpe_49k.json"), END_OF_DOCUMENT)
     written = token_files.read_tokens(spark, path).select(
         "shard", "segment", "doc_id", "at",
@@ -51,9 +51,9 @@ def token_output(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
-def corpus_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+def corpus_tokens(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Token files of all documents, described from the files."""
-    return token_output(spark, _table(spark, source_dir, "documents"))
+    return token_output(spark, _table(spark, source_dir, "documents"), target)
 
 
 def language_model(docs: DataFrame) -> language.Model:
@@ -77,10 +77,12 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds a context of 1,024."""
+def document_token_counts(spark: SparkSession, source_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of
+    1,024. A later run with the same ``cache`` encodes new texts only."""
     counts = token_counts.count_tokens(
-        _table(spark, source_dir, "documents"), run_folder(spark, "token-counts"), vocabulary_path("byte_bpe_50k.json")
+        _table(spark, source_dir, "documents"), cache or run_folder(spark, "token-counts"),
+        vocabulary_path("byte_bpe_50k.json"),
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > LONG_DOCUMENT_TOKENS)
 
@@ -91,9 +93,9 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+def page_archives(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write all pages to WARC archives and list the captures read from them."""
-    path = run_folder(spark, "archives")
+    path = target or run_folder(spark, "archives")
     warc.write_archives(_table(spark, source_dir, "pages"), path, "2024-01-01T00:00:00Z")
     stored = warc.read_records(spark, path)
     revisit = F.col("record_type") == "revisit"

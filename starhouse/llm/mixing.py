@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.llm.rows import row_key, take_rows
+from starhouse.llm.rows import free_name, row_key, take_rows
 from starhouse.llm.words import word_count
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -146,6 +146,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     taken. The document at a budget's edge stays whole, so a source may exceed
     its target by less than one document. Every row counts by itself, also one
     without a doc_id or with a repeated one."""
-    taken = _mix(docs.withColumn("_row", row_key(docs)), ["_row"], **settings).where("copies > 0")
+    row = free_name(docs, "row_key")
+    taken = _mix(docs.withColumn(row, row_key(docs)), [row], **settings).where("copies > 0")
     # Equal rows can stand for each other, so their copies add up.
-    return take_rows(docs, taken.groupBy(F.col("_row").alias("row")).agg(F.sum("copies").alias("copies")))
+    return take_rows(docs, taken.groupBy(F.col(row).alias("row")).agg(F.sum("copies").alias("copies")))
