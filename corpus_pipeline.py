@@ -42,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mixed_documents(docs)
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
     """Token files of the mix, described from the files: one row per document."""
-    return jobs.token_output(spark, docs)
+    return jobs.token_output(spark, docs, target)
 
 
 STAGES = [
@@ -56,12 +56,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents`` and return the last one's result. The
+    token files go to the folder ``target``, by default a new one."""
     folder = run_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        place = {"target": target} if stage is write_token_files else {}
+        stage(spark, docs, sf_dir, **place).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
