@@ -239,8 +239,8 @@ class _Scorer:
         names, scores = list(distinct), np.zeros((len(distinct), self.table.shape[1]))
         short = np.array([len(name) <= LONGEST + 1 for name in names], bool)
         for chosen in (np.flatnonzero(short), np.flatnonzero(~short)):
-            for at in range(0, len(chosen), 20_000):
-                part = chosen[at : at + 20_000]
+            for at in range(0, len(chosen), 5_000):
+                part = chosen[at : at + 5_000]
                 lattice = _Lattice([names[i] for i in part], self.model.vocabulary)
                 if short[part[0]]:
                     reached = lattice.forward(self.model.probabilities)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starhouse.llm import rans
 from starhouse.llm.tokens import TEXTS_AT_ONCE, read_vocabulary, words, worker_encoder
 
-SEGMENT_IDS = 1 << 21
+SEGMENT_IDS = 1 << 20
 _SEGMENT = "shard int, segment int, doc_ids array<long>, lengths array<long>, n_tokens long, payload binary"
 
 

@@ -19,7 +19,7 @@ from unicodedata import is_normalized
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_PIECES = 250_000
+MAX_PIECES = 150_000
 TEXTS_AT_ONCE = 256
 
 # A piece of a byte-level vocabulary starts with the blanks before a word.
