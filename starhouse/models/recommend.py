@@ -37,7 +37,8 @@ def recommend(fact: DataFrame, k: int = 5) -> DataFrame:
     customer whose purchases have no new partner gets no row.
     """
     bought = checkpointed(fact.select("CustomerKey", "ProductKey").distinct())
-    votes = bought.join(partners(fact), "ProductKey")
+    # Stored first, so that Spark can split the buyers of a very popular product over tasks.
+    votes = bought.join(checkpointed(partners(fact)), "ProductKey")
     scored = votes.groupBy("CustomerKey", F.col("partner").alias("ProductKey")).agg(F.sum("share").alias("score"))
     best = Window.partitionBy("CustomerKey").orderBy(F.desc("score"), "ProductKey")
     return (
