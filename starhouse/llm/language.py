@@ -8,6 +8,7 @@ the language under which its words are most probable.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,9 +16,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.workers import kept_in_worker, limit_batches
+
 UNDETERMINED = "und"
 START = "\N{LOWER ONE EIGHTH BLOCK}"  # marks the start of a word in the vocabulary
 LONGEST = 32  # letters up to which runs are scored side by side, and learned from in one part
@@ -267,10 +270,12 @@ def language_of(text: Column | str, model: Model) -> Column:
     A null text and one without letters are ``und`` with score 0. Languages of
     equal probability go to the first in code point order.
     """
+    limit_batches(SparkSession.active())
+    version = hashlib.sha256(repr(model.languages).encode() + model.probabilities.tobytes()).hexdigest()
 
     @F.arrow_udf("lang string, score double")
     def languages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = _Scorer(model)
+        scorer = kept_in_worker(f"languages {version}", lambda: _Scorer(model))
         for texts in batches:
             found = []
             for at in range(0, len(texts), 500):

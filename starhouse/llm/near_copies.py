@@ -21,11 +21,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.groups import smallest_reachable
 from starhouse.llm.rows import row_key, take_rows
+from starhouse.llm.workers import limit_batches
 from starhouse.session import checkpointed
 
 SUBTREE_ROWS = 20_000
@@ -60,6 +61,7 @@ def simhash(text: Column | str, shingle_words: int = 3, seed: int = 42) -> Colum
     words joined by a space, repeats included; a shorter text is one shingle.
     A null text or one without words has fingerprint 0.
     """
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf("long")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

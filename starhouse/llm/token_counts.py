@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.tokens import TEXTS_AT_ONCE, blank_led_words, read_vocabulary, worker_encoder
+from starhouse.llm.workers import limit_batches
 from starhouse.session import checkpointed
 
 _CACHE = "text_digest binary, vocabulary string, n_tokens long"
@@ -39,6 +40,7 @@ def count_tokens(docs: DataFrame, cache: str, vocabulary: str) -> DataFrame:
     is a folder on shared storage; it is made if missing and only ever grows.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     content, version = read_vocabulary(vocabulary)
     spark.createDataFrame([], _CACHE).write.mode("append").parquet(cache)
     text = F.coalesce("text", F.lit(""))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm import rans
 from starhouse.llm.tokens import TEXTS_AT_ONCE, read_vocabulary, words, worker_encoder
+from starhouse.llm.workers import limit_batches
 
 SEGMENT_IDS = 1 << 20
 _SEGMENT = "shard int, segment int, doc_ids array<long>, lengths array<long>, n_tokens long, payload binary"
@@ -31,6 +32,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
     that id. A null doc_id sorts first; rows that repeat one are kept, in the
     order of their texts.
     """
+    limit_batches(docs.sparkSession)
     content, version = read_vocabulary(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,15 +10,15 @@ import hashlib
 import os
 import re
 import string
-import sys
 from collections.abc import Iterable, Iterator
 from itertools import chain, count
-from types import SimpleNamespace
 from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from starhouse.llm.workers import kept_in_worker
+
 MAX_PIECES = 250_000
 TEXTS_AT_ONCE = 256
 
@@ -176,9 +176,4 @@ def _byte_units() -> dict[int, str]:
 
 def worker_encoder(vocabulary: str, version: str, cut, letters_apart: bool = False) -> Encoder:
     """The encoder of this Python worker, kept from one task to the next."""
-    kept = sys.modules.setdefault("starhouse_worker_encoders", SimpleNamespace(by_version={}))
-    if version not in kept.by_version:
-        kept.by_version.clear()
-        kept.by_version[version] = Encoder(vocabulary, cut, letters_apart)
-    return kept.by_version[version]
-
+    return kept_in_worker(f"encoder {version}", lambda: Encoder(vocabulary, cut, letters_apart))
