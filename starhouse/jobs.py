@@ -21,9 +21,10 @@ from starhouse.models.churn import churn_propensity
 from starhouse.models.forecast import linear_forecast
 from starhouse.models.recommend import recommend
 from starhouse.models.segments import customer_segments
-from starhouse.operators import analytics, basket, export, gate, marts, matching, quality, staging, surveys
+from starhouse.operators import analytics, basket, export, gate, marts, matching, quality, staging, surveys, waiting
 from starhouse.plans import refresh
 from starhouse.plans.layers import ALL_SALES, REP_SALES, InMemoryStar, Profile
+from starhouse.plans.reach import CustomerReach, most_ordered_products
 from starhouse.schemas import ORDER_DETAIL, ORDER_HEADER
 from starhouse.session import checkpointed, run_folder, shared_root
 from starhouse.sources import load_sources
@@ -483,6 +484,23 @@ def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> D
     return analytics.approx_distinct_customers_monthly(load_sources(spark, source_dir)["order_header"])
 
 
+def customer_reach(spark: SparkSession, source_dir: str, summaries: str | None = None) -> DataFrame:
+    """Distinct customers of every period of whole months, and those who bought
+    both of the two most ordered products, from daily summaries that are stored
+    in the folder ``summaries``, by default a new one."""
+    source = load_sources(spark, source_dir)
+    orders = source["order_header"], source["order_detail"]
+    reach = CustomerReach(spark, summaries or run_folder(spark, "customer-reach"))
+    reach.add(*orders)
+    first, second = (most_ordered_products(*orders) + [None, None])[:2]
+    return reach.by_period(first, second)
+
+
+def reorder_waiting_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of orders not yet followed by another, by days since the order."""
+    return waiting.reorder_waiting_time(load_sources(spark, source_dir)["order_header"])
+
+
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of order totals per territory."""
     return analytics.approx_order_value_quantiles(load_sources(spark, source_dir)["order_header"])

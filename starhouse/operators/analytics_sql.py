@@ -166,3 +166,20 @@ SELECT c.CustomerID, {_answer("ytd", "DECIMAL(19,4)")} AS survey_ytd, {_answer("
 FROM sales_customer c LEFT JOIN surveys s ON c.PersonID = s.BusinessEntityID
 LEFT JOIN totals t ON c.CustomerID = t.CustomerID
 """
+
+REORDER_WAITING_TIME_SQL = """
+WITH o AS (
+  SELECT CustomerID, OnlineOrderFlag, CAST(OrderDate AS DATE) AS d,
+         LEAD(CAST(OrderDate AS DATE)) OVER (PARTITION BY CustomerID ORDER BY OrderDate, SalesOrderID) AS following
+  FROM order_header),
+w AS (
+  SELECT OnlineOrderFlag, following IS NOT NULL AS ended,
+         date_diff('day', d, COALESCE(following, (SELECT MAX(d) FROM o))) AS days
+  FROM o),
+n AS (SELECT OnlineOrderFlag, days, COUNT(*) AS waits, COUNT(*) FILTER (WHERE ended) AS reordered FROM w GROUP BY ALL),
+r AS (
+  SELECT *, SUM(waits) OVER (PARTITION BY OnlineOrderFlag ORDER BY days DESC) AS at_risk FROM n)
+SELECT OnlineOrderFlag, CAST(days AS INT) AS days, CAST(at_risk AS BIGINT) AS at_risk, reordered,
+       PRODUCT(1 - reordered / at_risk) OVER (PARTITION BY OnlineOrderFlag ORDER BY days) AS still_waiting
+FROM r WHERE reordered > 0
+"""

@@ -39,7 +39,7 @@ QUERY_STATEMENTS = {
         "year_over_year_product_growth", "order_line_share", "late_order_revisions",
         "shipping_lead_time", "late_shipments", "customers_without_orders",
         "employee_org_depth", "customer_value_by_territory", "product_subcategory_trends",
-        "order_status_funnel", "customer_survey_profile",
+        "order_status_funnel", "customer_survey_profile", "reorder_waiting_time",
     ]),
     **_pairs(refresh_sql, ["source_extract", "layer_text_export", "fact_sales_by_year_write"]),
 }
