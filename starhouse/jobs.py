@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.models import levels
 from starhouse.models.churn import churn_propensity
 from starhouse.models.forecast import linear_forecast
 from starhouse.models.recommend import recommend
@@ -415,6 +416,11 @@ def layer_text_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return back.select("CustomerID", "CustomerName", "AddressLine2", "SpatialLocation", "StateProvinceCode")
 
 
+def product_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months between which a product's number of orders kept its level."""
+    return levels.product_level_shifts(fact_sales(spark, source_dir))
+
+
 def fact_sales_by_year_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact written with one folder per order year, read back."""
     warehouse = _new_warehouse(spark, "fact-by-year")
