@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,12 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _per_column(df, lambda c: F.count_if(c.isNull()), "null_count")
 
 
+def observe_null_counts(df: DataFrame, observation: Observation) -> DataFrame:
+    """``df`` unchanged; once it has been written, ``observation`` has the
+    number of nulls of each column by name, without another scan."""
+    return df.observe(observation, *[F.count_if(F.col(f"`{n}`").isNull()).alias(n) for n in df.columns])
+
+
 def non_null_counts(df: DataFrame) -> DataFrame:
     """For each column, the number of non-null values."""
     return _per_column(df, lambda c: F.count(c), "non_null_count")

@@ -26,9 +26,12 @@ def merge_history(
     Two nulls are equal. Rows without a key are left out; of rows that repeat
     one, that with the smallest tracked values counts. Closed versions pass by
     the join, which sees each key once on either side. A second load of one day
-    replaces what the first one opened that day.
+    replaces the first: what that one opened goes, and what it closed is open again.
     """
     day = F.lit(loaded_on)
+    history = history.where(F.col("valid_from") < day).withColumn(
+        "valid_to", F.when(F.col("valid_to") < day, F.col("valid_to"))
+    )
     state = F.struct(*tracked)
     is_open = F.col("valid_to").isNull()
     before = history.where(is_open).select(key, state.alias("old"), "valid_from")
@@ -38,7 +41,7 @@ def merge_history(
     )
     old, new, start = F.col("old"), F.col("new"), F.col("valid_from")
     unchanged = version(old, start, F.lit(None))
-    closed = F.when(start < day, version(old, start, day))
+    closed = F.when(start.isNotNull(), version(old, start, day))
     opened = F.when(new.isNotNull(), version(new, day, F.lit(None)))
     versions = F.when(old.eqNullSafe(new), unchanged).otherwise(
         F.flatten(F.array_compact(F.array(closed, opened)))

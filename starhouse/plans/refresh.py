@@ -12,9 +12,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from starhouse.operators.quality import null_counts
+from starhouse.operators.quality import observe_null_counts
 from starhouse.operators.staging import stage_all
 from starhouse.plans.layers import (
     ALL_SALES,
@@ -58,22 +58,20 @@ def _write_all(
     layer: str,
     frames: Mapping[str, DataFrame],
     order: tuple[str, ...],
-    extra: tuple[tuple[str, str, DataFrame], ...] = (),
+    nulls: Mapping[str, Observation] | None = None,
 ) -> list[tuple[str, str, int]]:
-    """Write ``frames`` (in ``order``) to ``layer`` and any ``extra``
-    (layer, table, frame) alongside; return the counts of ``frames`` only."""
-    tasks = [(layer, name, frames[name]) for name in order] + list(extra)
-    for target in dict.fromkeys(t[0] for t in tasks):
-        warehouse.create_layer(target)
-
-    def write(task: tuple[str, str, DataFrame]) -> tuple[str, str, int]:
-        target, name, frame = task
+    """Write ``frames`` (in ``order``) to ``layer`` and return their counts.
+    ``nulls`` has an observation for each table whose nulls are counted."""
+    warehouse.create_layer(layer)
+
+    def write(name: str) -> tuple[str, str, int]:
         kwargs = {"cluster_by": FACT_CLUSTER_KEYS} if name == "factsales" else {}
-        return target, name, warehouse.write(frame, target, name, **kwargs)
+        if nulls:
+            kwargs["measure"] = lambda df: observe_null_counts(df, nulls[name])
+        return layer, name, warehouse.write(frames[name], layer, name, **kwargs)
 
-    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(tasks))) as pool:
-        written = list(pool.map(write, tasks))
-    return written[: len(order)]
+    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(order))) as pool:
+        return list(pool.map(write, order))
 
 
 def _read_layer(warehouse: Warehouse, layer: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
@@ -85,40 +83,28 @@ def bronze_stage_load(warehouse: Warehouse, sources: Mapping[str, DataFrame]) ->
     return _write_all(warehouse, "bronze", stage_all(sources), BRONZE_TABLES)
 
 
-def silver_star_load(warehouse: Warehouse) -> list[tuple[str, str, int]]:
-    """Build the star from the bronze tables and write it to silver."""
-    bronze = _read_layer(warehouse, "bronze", BRONZE_TABLES)
-    return _write_all(warehouse, "silver", build_star(bronze), STAR_TABLES)
-
-
-def silver_null_profiles(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Null profile of each silver star table, as a quality record."""
-    return {
-        name: null_counts(warehouse.read("silver", name)) for name in STAR_TABLES
-    }
+def silver_star_load(warehouse: Warehouse, profile_table: str = "silver_null_counts") -> list[tuple[str, str, int]]:
+    """Build the star from the bronze tables and write it to silver.
 
-
-def gold_star_cleanse_load(
-    warehouse: Warehouse, profile: Profile = ALL_SALES, profile_table: str | None = "silver_null_counts"
-) -> list[tuple[str, str, int]]:
-    """Cleanse the silver star by ``profile`` and write it to gold.
-
-    The null profiles of the silver tables are written alongside, to the
-    ``quality`` namespace as ``profile_table``, when ``profile_table`` is set;
-    the star layers themselves hold only star tables.
+    The null profile of each table is taken while it is written and stored in
+    the ``quality`` namespace as ``profile_table``; the star layers themselves
+    hold only star tables.
     """
+    bronze = _read_layer(warehouse, "bronze", BRONZE_TABLES)
+    nulls = {name: Observation() for name in STAR_TABLES}
+    written = _write_all(warehouse, "silver", build_star(bronze), STAR_TABLES, nulls)
+    profile = [(name, column, count) for name in STAR_TABLES for column, count in nulls[name].get.items()]
+    warehouse.write(
+        warehouse.spark.createDataFrame(profile, "table_name string, column_name string, null_count long").coalesce(1),
+        "quality", profile_table,
+    )
+    return written
+
+
+def gold_star_cleanse_load(warehouse: Warehouse, profile: Profile = ALL_SALES) -> list[tuple[str, str, int]]:
+    """Cleanse the silver star by ``profile`` and write it to gold."""
     silver = _read_layer(warehouse, "silver", STAR_TABLES)
-    extra = ()
-    if profile_table:
-        profiles = [
-            frame.selectExpr(f"'{name}' AS table_name", "column_name", "null_count")
-            for name, frame in silver_null_profiles(warehouse).items()
-        ]
-        combined = profiles[0]
-        for frame in profiles[1:]:
-            combined = combined.unionByName(frame)
-        extra = (("quality", profile_table, combined),)
-    return _write_all(warehouse, "gold", cleanse_star(silver, profile), STAR_TABLES, extra)
+    return _write_all(warehouse, "gold", cleanse_star(silver, profile), STAR_TABLES)
 
 
 def gold_marts_load(warehouse: Warehouse) -> list[tuple[str, str, int]]:

@@ -10,7 +10,7 @@ last written layer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,7 @@ class Warehouse:
         cluster_by: Sequence[str] = (),
         files: int | None = None,
         fmt: str = "parquet",
+        measure: Callable[[DataFrame], DataFrame] | None = None,
     ) -> int:
         """Replace ``layer.table`` with ``df`` and return its row count.
 
@@ -69,12 +70,16 @@ class Warehouse:
         key holding a large share of the rows over several files instead of
         writing it from one task. ``partition_by`` writes one folder per value;
         rows are rebalanced on it too, so a folder gets few, full files.
+        ``measure`` may observe the rows in the tasks that write them, where a
+        repeated task counts once.
         """
         self.create_layer(layer)
         if cluster_by:
             df = df.repartition(files, *cluster_by) if files else df.hint("rebalance", *cluster_by)
         elif partition_by:
             df = df.hint("rebalance", *partition_by)
+        if measure:
+            df = measure(df)
         writer = df.write.mode("overwrite").format(fmt).option("path", self.path(layer, table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)

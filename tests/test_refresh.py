@@ -6,8 +6,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from starhouse import jobs
+from starhouse.operators.quality import null_counts
 from starhouse.operators.star import fact_sales
-from starhouse.plans.layers import ALL_SALES
+from starhouse.plans.layers import ALL_SALES, STAR_TABLES
 from starhouse.plans.refresh import refresh
 from starhouse.session import run_folder
 from starhouse.sources import load_sources
@@ -29,6 +30,15 @@ def test_refresh_twice_gives_the_same_tables(spark, tiny_dir):
         assert counted == sorted(r for r in first if r[0] == layer)
 
 
+def test_null_profile_taken_while_writing_equals_a_scan(spark, odd_dir):
+    warehouse = Warehouse(spark, run_folder(spark, "profile"), prefix="profile_")
+    refresh(warehouse, load_sources(spark, odd_dir), ALL_SALES)
+    stored = warehouse.read("quality", "silver_null_counts")
+    for name in STAR_TABLES:
+        found = stored.where(F.col("table_name") == name).select("column_name", "null_count")
+        assert sorted(found.collect()) == sorted(null_counts(warehouse.read("silver", name)).collect())
+
+
 def test_year_partitions_prune_folders(spark, tiny_dir):
     warehouse = Warehouse(spark, run_folder(spark, "years"), prefix="years_")
     src = load_sources(spark, tiny_dir)

@@ -40,6 +40,15 @@ def test_account_history_over_three_loads(spark, scratch):
     )
 
 
+def test_second_load_of_a_day_replaces_the_first(spark, scratch):
+    history = AccountHistory(spark, scratch)
+    account, moved = (1, 1, None, 1, "a"), (1, 1, None, 2, "a")
+    one, two = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    for day, load in ((one, [account]), (two, [moved, (2, 1, None, 1, "b")]), (two, [account])):
+        history.load(spark.createDataFrame(load, ACCOUNT), day)
+    assert rows(history.current()) == [(*account, one, None)]
+
+
 def test_stored_marts_equal_marts_built_at_once(spark, odd_dir, scratch):
     sources = dict(load_sources(spark, odd_dir))
     stored = StoredMarts(spark, scratch)
