@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.models.features import FEATURES, customer_history, log_scaled
-from starhouse.session import checkpointed
+from starhouse.session import checkpointed, run_folder
 
 
 def _latest(fact: DataFrame):
@@ -50,19 +50,31 @@ def _pipeline() -> Pipeline:
     ])
 
 
+def _fitted(data: DataFrame) -> PipelineModel:
+    """The pipeline fitted to ``data``, stored and read back.
+
+    A model fresh from training keeps its training summary, and with it the
+    session. Spark sends both to the tasks that score, which fails once the
+    session has observed a metric; a stored model has no summary.
+    """
+    folder = run_folder(data.sparkSession, "churn-model")
+    _pipeline().fit(data).save(folder)
+    return PipelineModel.load(folder)
+
+
 def train(fact: DataFrame, horizon_days: int = 90) -> PipelineModel | None:
     """The fitted pipeline, or None when no customer predates the snapshot."""
     data = checkpointed(log_scaled(training_set(fact, horizon_days), FEATURES))
     if data.isEmpty():
         return None
-    return _pipeline().fit(data)
+    return _fitted(data)
 
 
 def holdout_auc(fact: DataFrame, horizon_days: int = 90, seed: int = 11) -> float:
     """Area under the ROC curve on a 30% hold-out of the training snapshot."""
     data = checkpointed(log_scaled(training_set(fact, horizon_days), FEATURES))
     fit_part, test_part = data.randomSplit([0.7, 0.3], seed)
-    model = _pipeline().fit(fit_part)
+    model = _fitted(fit_part)
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test_part))
 
 

@@ -25,6 +25,17 @@ def test_churn_model_beats_chance_on_held_out_customers(spark, small_dir):
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
 
 
+def test_churn_model_scores_after_the_session_observed_a_metric(spark, small_dir):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    scored = jobs.churn_propensity_model(spark, small_dir)
+    assert all(0.0 <= r.churn_probability <= 1.0 for r in scored.collect())
+
+
 def test_segments_cover_every_customer_once(spark, small_dir):
     seg = jobs.customer_segments_kmeans(spark, small_dir)
     rows = seg.collect()
