@@ -115,6 +115,36 @@ def test_every_partner_of_a_product_votes(spark):
     assert got == [(2, i, 200 + i, 100.5) for i in range(1, 6)]
 
 
+def test_votes_are_added_up_in_groups_and_blocks_without_a_join(spark, monkeypatch):
+    from starhouse.models import recommend
+
+    rng = np.random.default_rng(5)
+    orders = {o: (int(rng.integers(40)), set(rng.integers(0, 25, 4).tolist())) for o in range(300)}
+    lines = [(o, customer, p) for o, (customer, products) in orders.items() for p in products]
+    together, own = defaultdict(int), defaultdict(set)
+    for customer, products in orders.values():
+        own[customer] |= products
+        for a in products:
+            for b in products:
+                together[a, b] += 1
+    expected = {}
+    for customer, products in own.items():
+        scores = {
+            b: sum(together[a, b] / together[a, a] for a in sorted(products) if together[a, b] >= 2)
+            for b in range(25) if b not in products
+        }
+        best = sorted((b for b in scores if scores[b] > 0), key=lambda b: (-round(scores[b], 9), b))[:5]
+        expected |= {(customer, i): (b, round(scores[b], 9)) for i, b in enumerate(best, 1)}
+    monkeypatch.setattr(recommend, "GROUP_PURCHASES", 100)
+    monkeypatch.setattr(recommend, "BLOCK_LINKS", 60)
+    monkeypatch.setattr(recommend, "RUN_VOTES", 50)
+    fact = spark.createDataFrame(lines, "SalesOrderID long, CustomerKey long, ProductKey long")
+    got = recommend.recommend(fact)
+    assert {(r.CustomerKey, r.rank): (r.ProductKey, round(r.score, 9)) for r in got.collect()} == expected
+    # A join of purchases with partners would store every vote.
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recommendations_find_held_out_purchases_better_than_chance(spark, small_dir):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
