@@ -182,17 +182,20 @@ def dim_employee(
     """Each employee with its current department group, profile and addresses.
 
     One row per (employee, open department row, address link); an employee
-    without an open department row, a person or an address gives none.
+    without an open department row, a person or an address gives none. Persons
+    and links are cut to employees first, who are few among them.
     """
+    staff = employee.select("BusinessEntityID")
     departments = current_department.select("BusinessEntityID", "GroupName")
     people = person.select(
         "BusinessEntityID", "EmployeeName", "PersonType", "NameStyle", "Title",
         "Suffix", "EmailPromotion", "AdditionalContactInfo", "Demographics",
-    )
+    ).join(staff, "BusinessEntityID", "left_semi")
+    links = entity_address.join(staff, "BusinessEntityID", "left_semi")
     return (
         employee.join(departments, "BusinessEntityID")
         .join(people, "BusinessEntityID")
-        .join(_located_links(entity_address, address, state), "BusinessEntityID")
+        .join(_located_links(links, address, state), "BusinessEntityID")
         .withColumnRenamed("BusinessEntityID", "EmployeeID")
         .select(*EMPLOYEE_COLUMNS)
     )

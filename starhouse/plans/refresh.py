@@ -43,11 +43,6 @@ BRONZE_TABLES = (
     "datetable",
 )
 
-# The fact is written hash-clustered on its order key, so each file holds
-# whole orders.
-FACT_CLUSTER_KEYS = ("SalesOrderID",)
-
-
 # Tables of one layer are written by concurrent Spark jobs: small tables then
 # do not wait behind large ones, and the scheduler fills free task slots.
 WRITE_THREADS = 8
@@ -61,14 +56,15 @@ def _write_all(
     nulls: Mapping[str, Observation] | None = None,
 ) -> list[tuple[str, str, int]]:
     """Write ``frames`` (in ``order``) to ``layer`` and return their counts.
-    ``nulls`` has an observation for each table whose nulls are counted."""
+    ``nulls`` has an observation for each table whose nulls are counted.
+
+    Tables are written as they come, without another shuffle: the fact's join
+    leaves the lines of an order together, and copies keep their order."""
     warehouse.create_layer(layer)
 
     def write(name: str) -> tuple[str, str, int]:
-        kwargs = {"cluster_by": FACT_CLUSTER_KEYS} if name == "factsales" else {}
-        if nulls:
-            kwargs["measure"] = lambda df: observe_null_counts(df, nulls[name])
-        return layer, name, warehouse.write(frames[name], layer, name, **kwargs)
+        measure = (lambda df: observe_null_counts(df, nulls[name])) if nulls else None
+        return layer, name, warehouse.write(frames[name], layer, name, measure=measure)
 
     with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(order))) as pool:
         return list(pool.map(write, order))

@@ -70,6 +70,7 @@ class Warehouse:
         key holding a large share of the rows over several files instead of
         writing it from one task. ``partition_by`` writes one folder per value;
         rows are rebalanced on it too, so a folder gets few, full files.
+        Parquet files are compressed with Zstandard, as layers repeat wide rows.
         ``measure`` may observe the rows in the tasks that write them, where a
         repeated task counts once.
         """
@@ -81,6 +82,8 @@ class Warehouse:
         if measure:
             df = measure(df)
         writer = df.write.mode("overwrite").format(fmt).option("path", self.path(layer, table))
+        if fmt == "parquet":
+            writer = writer.option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(layer, table))

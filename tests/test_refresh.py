@@ -39,6 +39,26 @@ def test_null_profile_taken_while_writing_equals_a_scan(spark, odd_dir):
         assert sorted(found.collect()) == sorted(null_counts(warehouse.read("silver", name)).collect())
 
 
+def test_refresh_moves_and_stores_few_bytes(spark, tiny_dir, monkeypatch):
+    from glob import glob
+
+    from pyarrow.parquet import ParquetFile
+
+    # Asking for rows in clusters would shuffle the whole fact once more.
+    asked = []
+    write = Warehouse.write
+    monkeypatch.setattr(Warehouse, "write", lambda self, *a, **k: asked.append(k.get("cluster_by")) or write(self, *a, **k))
+    warehouse = Warehouse(spark, run_folder(spark, "small"), prefix="small_")
+    refresh(warehouse, load_sources(spark, tiny_dir), ALL_SALES)
+    assert not any(asked)
+    for layer in ("silver", "gold"):
+        files = glob(f"{warehouse.path(layer, 'factsales').removeprefix('file:')}/*.parquet")
+        assert files and {ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+    # Persons are cut to employees before a join moves them.
+    plan = jobs.dim_employee(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 2
+
+
 def test_year_partitions_prune_folders(spark, tiny_dir):
     warehouse = Warehouse(spark, run_folder(spark, "years"), prefix="years_")
     src = load_sources(spark, tiny_dir)
